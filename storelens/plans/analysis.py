@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions import measures as M
+from storelens.functions.sql_text import exact_ratio
 from storelens.operators import facts
 from storelens.sources.tables import StoreTables
 
@@ -38,10 +39,11 @@ def session_facts(t: StoreTables) -> DataFrame:
     further aggregations from it instead of re-joining the raw tables.
     """
     sessions = t.website_sessions.where(F.col(SID).isNotNull())
+    # Shuffled once on the session id; the distinct and both joins reuse that layout.
     base = (
-        sessions.repartition(SID)
-        .groupBy(SID, "created_at", "user_id", "device_type", M.resolved_channel().alias("channel"))
-        .agg()
+        sessions.select(SID, "created_at", "user_id", "device_type", M.resolved_channel().alias("channel"))
+        .repartition(SID)
+        .distinct()
     )
     pages = facts.pageviews_per_session(t.website_pageviews).select(SID, "distinct_pageviews", "entry_page")
     orders = _orders_once_per_session(t.store_orders)
@@ -68,8 +70,9 @@ def user_visit_summary(t: StoreTables) -> DataFrame:
     """Per visitor: sessions, first and last visit, distinct orders and their revenue."""
     sessions = (
         t.website_sessions.where(F.col("user_id").isNotNull() & F.col(SID).isNotNull())
-        .groupBy(SID, "user_id", "created_at")
-        .agg()
+        .select(SID, "user_id", "created_at")
+        .repartition(SID)
+        .distinct()
     )
     per_session = sessions.join(_orders_once_per_session(t.store_orders), SID, "left")
     # Partial aggregation per task keeps a shared account from landing in one task.
@@ -334,3 +337,130 @@ def approx_monthly_visitors(t: StoreTables, relative_sd: float = 0.01) -> DataFr
         .agg(F.approx_count_distinct("user_id", relative_sd).alias("visitors"))
         .orderBy("year", "month")
     )
+
+
+# Plain SQL statements of the analyses above (DuckDB dialect), used as
+# independent checks over the raw tables.
+SESSION_FACTS_SQL = """
+WITH s AS (SELECT DISTINCT website_session_id, created_at, user_id, device_type, utm_source, http_referer
+           FROM website_sessions WHERE website_session_id IS NOT NULL),
+pv AS (SELECT website_session_id, COUNT(DISTINCT website_pageview_id) AS pageviews,
+              split_part(first(pageview_url ORDER BY created_at, website_pageview_id)
+                         FILTER (WHERE pageview_url IS NOT NULL), ',', 1) AS entry_page
+       FROM website_pageviews GROUP BY website_session_id),
+o AS (SELECT website_session_id, COUNT(*) AS orders, SUM(price_usd) AS revenue
+      FROM (SELECT DISTINCT website_session_id, order_id, price_usd FROM store_orders
+            WHERE website_session_id IS NOT NULL) GROUP BY website_session_id)
+SELECT s.website_session_id, s.created_at, s.user_id, s.device_type,
+       CASE WHEN s.utm_source IS NOT NULL THEN s.utm_source
+            WHEN s.http_referer IS NULL THEN 'Direct'
+            WHEN s.http_referer LIKE '%gsearch%' THEN 'gsearch'
+            WHEN s.http_referer LIKE '%bsearch%' THEN 'bsearch'
+            WHEN s.http_referer LIKE '%social%' THEN 'socialbook'
+            ELSE 'Other' END AS channel,
+       CAST(COALESCE(pv.pageviews, 0) AS BIGINT) AS pageviews, pv.entry_page,
+       COALESCE(pv.pageviews, 0) = 1 AS bounced,
+       CAST(COALESCE(o.orders, 0) AS BIGINT) AS orders, CAST(o.revenue AS DECIMAL(22,2)) AS revenue
+FROM s LEFT JOIN pv ON s.website_session_id = pv.website_session_id
+LEFT JOIN o ON s.website_session_id = o.website_session_id
+"""
+
+USER_VISIT_SUMMARY_SQL = """
+WITH s AS (SELECT DISTINCT user_id, website_session_id, created_at FROM website_sessions
+           WHERE user_id IS NOT NULL AND website_session_id IS NOT NULL),
+o AS (SELECT DISTINCT website_session_id, order_id, price_usd FROM store_orders)
+SELECT s.user_id, CAST(COUNT(DISTINCT s.website_session_id) AS BIGINT) AS sessions,
+       MIN(s.created_at) AS first_visit, MAX(s.created_at) AS last_visit,
+       CAST(COUNT(DISTINCT o.order_id) AS BIGINT) AS orders, CAST(SUM(o.price_usd) AS DECIMAL(22,2)) AS revenue
+FROM s LEFT JOIN o ON s.website_session_id = o.website_session_id
+GROUP BY s.user_id
+"""
+
+MONTHLY_KPIS_SQL = f"""
+WITH s AS (SELECT DISTINCT * FROM website_sessions),
+o AS (SELECT DISTINCT * FROM store_orders),
+r AS (SELECT DISTINCT * FROM order_item_refunds),
+so AS (SELECT year(s.created_at) AS y, month(s.created_at) AS m, s.website_session_id, o.order_id, o.price_usd
+       FROM s LEFT JOIN o ON s.website_session_id = o.website_session_id),
+monthly AS (
+  SELECT y, m, COUNT(DISTINCT website_session_id) AS sessions, COUNT(DISTINCT order_id) AS orders,
+         SUM(price_usd) AS revenue, COUNT(price_usd) AS priced
+  FROM so GROUP BY y, m),
+refunded AS (
+  SELECT so.y, so.m, SUM(COALESCE(r.refund_amount_usd, 0)) AS refunds
+  FROM so JOIN r ON so.order_id = r.order_id GROUP BY so.y, so.m)
+SELECT CAST(monthly.y AS INTEGER) AS year, CAST(monthly.m AS INTEGER) AS month,
+       CAST(sessions AS BIGINT) AS sessions, CAST(orders AS BIGINT) AS orders,
+       CAST(revenue AS DECIMAL(22,2)) AS revenue,
+       {exact_ratio('100 * orders', 'sessions', 2)} AS conversion_rate,
+       {exact_ratio('revenue', 'priced', 2)} AS average_order_value,
+       CAST(COALESCE(refunds, 0) AS DECIMAL(22,2)) AS refunds
+FROM monthly LEFT JOIN refunded ON monthly.y = refunded.y AND monthly.m = refunded.m
+"""
+
+PRODUCT_MONTHLY_REVENUE_SQL = """
+SELECT product_id, CAST(year(created_at) AS INTEGER) AS year, CAST(month(created_at) AS INTEGER) AS month,
+       CAST(COUNT(DISTINCT order_item_id) AS BIGINT) AS items, CAST(SUM(price_usd) AS DECIMAL(22,2)) AS revenue
+FROM (SELECT DISTINCT * FROM order_items)
+GROUP BY 1, 2, 3
+"""
+
+CATEGORY_MARGIN_SQL = f"""
+SELECT p.category, CAST(COUNT(DISTINCT i.order_item_id) AS BIGINT) AS items,
+       CAST(SUM(i.price_usd) AS DECIMAL(22,2)) AS revenue,
+       CAST(SUM(i.price_usd - i.cogs_usd) AS DECIMAL(23,2)) AS margin,
+       {exact_ratio('100 * SUM(i.price_usd - i.cogs_usd)', 'SUM(i.price_usd)', 2)} AS margin_pct
+FROM (SELECT DISTINCT * FROM order_items) i JOIN products p ON i.product_id = p.product_id
+GROUP BY p.category
+"""
+
+REFUNDS_BY_REASON_SQL = """
+SELECT lower(trim(refund_reason, ' ')) AS reason,
+       CAST(COUNT(DISTINCT order_item_refund_id) AS BIGINT) AS refunds,
+       CAST(SUM(COALESCE(refund_amount_usd, 0)) AS DECIMAL(22,2)) AS amount
+FROM (SELECT DISTINCT * FROM order_item_refunds)
+GROUP BY 1
+"""
+
+SEGMENT_PRODUCT_METRICS_SQL = f"""
+WITH seg AS (
+  SELECT user_id, MIN(segment) AS segment FROM (
+    SELECT user_id, segment, assigned_at,
+           MAX(assigned_at) OVER (PARTITION BY user_id) AS latest
+    FROM user_segments WHERE user_id IS NOT NULL)
+  WHERE assigned_at = latest GROUP BY user_id),
+o AS (SELECT DISTINCT order_id, user_id, primary_product_id, price_usd FROM store_orders
+      WHERE order_id IS NOT NULL),
+r AS (SELECT order_id, COUNT(DISTINCT order_item_refund_id) AS n FROM order_item_refunds GROUP BY order_id)
+SELECT seg.segment, o.primary_product_id, CAST(COUNT(*) AS BIGINT) AS orders,
+       {exact_ratio('SUM(o.price_usd)', 'COUNT(o.price_usd)', 2)} AS avg_order_value,
+       {exact_ratio('COALESCE(SUM(r.n), 0)', 'COUNT(*)', 4)} AS refund_rate
+FROM o LEFT JOIN seg ON o.user_id = seg.user_id LEFT JOIN r ON o.order_id = r.order_id
+GROUP BY 1, 2
+"""
+
+
+def _reference_check_sql(child: str, column: str, parent: str, parent_column: str) -> str:
+    return (
+        f"SELECT '{child}.{column}->{parent}.{parent_column}' AS relation, "
+        f"CAST(COUNT(*) AS BIGINT) AS rows, CAST(COUNT(*) FILTER (WHERE c.{column} IS NULL) AS BIGINT) AS null_refs, "
+        f"CAST(COUNT(*) FILTER (WHERE c.{column} IS NOT NULL AND c.{column} NOT IN "
+        f"(SELECT {parent_column} FROM {parent} WHERE {parent_column} IS NOT NULL)) AS BIGINT) AS orphan_rows "
+        f"FROM {child} c"
+    )
+
+
+REFERENTIAL_CHECK_SQL = "\nUNION ALL\n".join(_reference_check_sql(*ref) for ref in REFERENCES)
+
+ORDER_ITEM_RECONCILIATION_SQL = """
+WITH i AS (SELECT order_id, SUM(price_usd) AS items_price, SUM(cogs_usd) AS items_cogs,
+                  COUNT(DISTINCT order_item_id) AS item_count
+           FROM (SELECT DISTINCT * FROM order_items) GROUP BY order_id)
+SELECT o.order_id, o.price_usd, CAST(i.items_price AS DECIMAL(22,2)) AS items_price,
+       o.cogs_usd, CAST(i.items_cogs AS DECIMAL(22,2)) AS items_cogs, o.items_purchased,
+       CAST(COALESCE(i.item_count, 0) AS BIGINT) AS item_count
+FROM (SELECT DISTINCT * FROM store_orders) o LEFT JOIN i ON o.order_id = i.order_id
+WHERE o.price_usd IS NULL OR o.price_usd IS DISTINCT FROM i.items_price
+   OR o.cogs_usd IS NULL OR o.cogs_usd IS DISTINCT FROM i.items_cogs
+   OR COALESCE(i.item_count, 0) IS DISTINCT FROM o.items_purchased
+"""
