@@ -17,8 +17,8 @@ def exact_ratio(numerator: str, denominator: str, scale: int) -> str:
     are scaled to whole hundredths, divided as integers with the half added
     before flooring, and the sign restored; NULL when the divisor is 0 or NULL.
     """
-    n = f"CAST(({numerator}) * 100 AS HUGEINT)"
-    d = f"CAST(({denominator}) * 100 AS HUGEINT)"
+    n = f"CAST(CAST(({numerator}) AS DECIMAL(38,2)) * 100 AS HUGEINT)"
+    d = f"CAST(CAST(({denominator}) AS DECIMAL(38,2)) * 100 AS HUGEINT)"
     step = "1" if scale == 0 else "0." + "0" * (scale - 1) + "1"
     return (
         f"(CASE WHEN {d} = 0 THEN NULL ELSE CAST(CAST(sign({n}) * sign({d}) * "

@@ -40,18 +40,43 @@ def _keyed(df: DataFrame, key: str, attrs: list[Column | str], rows: Column, row
     return df.repartition(key).groupBy(F.col(key), *attrs).agg(rows.alias(rows_alias))
 
 
+def _per_key_with_distinct(df: DataFrame, key: str, inner: str, inner_aggs, outer_aggs) -> DataFrame:
+    """Aggregate per (key, inner), then per key, over a single shuffle on ``key``.
+
+    Every row of one ``inner`` value shares its ``key`` (an order belongs to
+    one session, a refund to one order), so hash partitioning on ``key``
+    already places both groupings; Spark's own distinct-count plan would
+    shuffle twice. Keys here are small groups (orders of a session, refunds
+    of an order), so nothing is lost by skipping map-side combining.
+    """
+    return (
+        df.where(F.col(key).isNotNull())
+        .repartition(key)
+        .groupBy(key, inner)
+        .agg(*inner_aggs)
+        .groupBy(key)
+        .agg(*outer_aggs)
+    )
+
+
 def orders_per_session(orders: DataFrame) -> DataFrame:
     """Order aggregates per non-NULL session id."""
-    return (
-        orders.where(F.col(SID).isNotNull())
-        .groupBy(SID)
-        .agg(
-            F.count(F.lit(1)).alias("order_rows"),
-            F.count("order_id").alias("order_id_rows"),
-            F.count_distinct("order_id").alias("distinct_orders"),
-            F.sum("price_usd").alias("order_price_sum"),
-            F.count("price_usd").alias("order_price_rows"),
-        )
+    return _per_key_with_distinct(
+        orders,
+        SID,
+        "order_id",
+        [
+            F.count(F.lit(1)).alias("rows"),
+            F.sum("price_usd").alias("price_sum"),
+            F.count("price_usd").alias("price_rows"),
+        ],
+        [
+            F.sum("rows").alias("order_rows"),
+            F.sum(F.when(F.col("order_id").isNotNull(), F.col("rows"))).alias("order_id_rows"),
+            F.count("order_id").alias("distinct_orders"),
+            F.sum("price_sum").alias("order_price_sum"),
+            F.sum("price_rows").alias("order_price_rows"),
+        ],
     )
 
 
@@ -95,14 +120,19 @@ def distinct_orders() -> Column:
 
 def refunds_per_order(refunds: DataFrame) -> DataFrame:
     """Refund aggregates per non-NULL order id."""
-    return (
-        refunds.where(F.col("order_id").isNotNull())
-        .groupBy("order_id")
-        .agg(
-            F.count(F.lit(1)).alias("refund_rows"),
-            F.count_distinct("order_item_refund_id").alias("distinct_refunds"),
-            F.sum(F.coalesce(F.col("refund_amount_usd"), F.lit(0))).alias("refund_amount"),
-        )
+    return _per_key_with_distinct(
+        refunds,
+        "order_id",
+        "order_item_refund_id",
+        [
+            F.count(F.lit(1)).alias("rows"),
+            F.sum(F.coalesce(F.col("refund_amount_usd"), F.lit(0))).alias("amount"),
+        ],
+        [
+            F.sum("rows").alias("refund_rows"),
+            F.count("order_item_refund_id").alias("distinct_refunds"),
+            F.sum("amount").alias("refund_amount"),
+        ],
     )
 
 
