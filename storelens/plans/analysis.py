@@ -305,12 +305,18 @@ def order_item_reconciliation(t: StoreTables) -> DataFrame:
     )
 
 
-def approx_sessions_by_month(t: StoreTables, relative_sd: float = 0.01) -> DataFrame:
-    """Estimated distinct sessions and orders per year and month of the session start.
+def distinct_estimate(column: str, lg_k: int = 14):
+    """Estimated distinct non-NULL values of ``column`` from a HyperLogLog sketch.
 
-    HyperLogLog sketches merge map-side, so no distinct-value shuffle or row
-    copying is needed; ``relative_sd`` sets the sketch's standard error.
+    ``lg_k`` sets the sketch size (2^lg_k buckets); at 14 the relative
+    standard error is about 0.8%. Sketches merge map-side, so there is no
+    distinct-value shuffle and no row copying.
     """
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k)), F.lit(0))
+
+
+def approx_sessions_by_month(t: StoreTables, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct sessions and orders per year and month of the session start."""
     sessions = t.website_sessions.select(SID, "created_at")
     orders = t.store_orders.where(F.col(SID).isNotNull()).select(SID, "order_id")
     created = F.col("created_at")
@@ -322,19 +328,19 @@ def approx_sessions_by_month(t: StoreTables, relative_sd: float = 0.01) -> DataF
             M.month_name(created).alias("month_name"),
         )
         .agg(
-            F.approx_count_distinct(SID, relative_sd).alias("total_sessions"),
-            F.approx_count_distinct("order_id", relative_sd).alias("total_orders"),
+            distinct_estimate(SID, lg_k).alias("total_sessions"),
+            distinct_estimate("order_id", lg_k).alias("total_orders"),
         )
         .orderBy("year", "month_number")
     )
 
 
-def approx_monthly_visitors(t: StoreTables, relative_sd: float = 0.01) -> DataFrame:
+def approx_monthly_visitors(t: StoreTables, lg_k: int = 14) -> DataFrame:
     """Estimated distinct visitors per year and month of session start."""
     created = F.col("created_at")
     return (
         t.website_sessions.groupBy(F.year(created).alias("year"), F.month(created).alias("month"))
-        .agg(F.approx_count_distinct("user_id", relative_sd).alias("visitors"))
+        .agg(distinct_estimate("user_id", lg_k).alias("visitors"))
         .orderBy("year", "month")
     )
 

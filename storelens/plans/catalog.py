@@ -9,11 +9,13 @@ temporary views so analysts can query them with SQL.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.plans import analysis, executive, finance, investor, marketing, operations, website
+from storelens.session import run_concurrently
 from storelens.sources.tables import StoreTables
 
 Report = Callable[[StoreTables], DataFrame]
@@ -122,7 +124,10 @@ def report(name: str) -> Report:
 
 
 def register_report_views(
-    spark: SparkSession, tables: StoreTables, names: tuple[str, ...] | None = None
+    spark: SparkSession,
+    tables: StoreTables,
+    names: tuple[str, ...] | None = None,
+    parallelism: int = 8,
 ) -> DataFrame:
     """Register reports as temporary views under their names, replacing old ones.
 
@@ -133,8 +138,12 @@ def register_report_views(
     chosen = tuple(REPORTS) if names is None else names
     for name in chosen:
         report(name)(tables).createOrReplaceTempView(name)
-    counts = [(name, spark.table(name).count()) for name in chosen]
-    return spark.createDataFrame(counts, "view_name string, rows bigint")
+    counts = run_concurrently([partial(_count_view, spark, n) for n in chosen], parallelism)
+    return spark.createDataFrame(list(zip(chosen, counts)), "view_name string, rows bigint")
+
+
+def _count_view(spark: SparkSession, name: str) -> int:
+    return spark.table(name).count()
 
 
 def report_counts(spark: SparkSession, rows: list[tuple[str, int]], key: str = "report") -> DataFrame:

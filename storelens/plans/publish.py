@@ -8,9 +8,12 @@ reports, so an interrupted run can be finished without rewriting anything.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from storelens.plans.catalog import DASHBOARDS, REPORTS, report, report_counts
+from storelens.session import run_concurrently
 from storelens.sources.tables import StoreTables
 
 _DONE = "_done"
@@ -41,11 +44,11 @@ def write_report(spark: SparkSession, tables: StoreTables, name: str, target: st
 
 
 def publish_reports(
-    spark: SparkSession, tables: StoreTables, names: tuple[str, ...], target: str
+    spark: SparkSession, tables: StoreTables, names: tuple[str, ...], target: str, parallelism: int = 8
 ) -> DataFrame:
     """Write the named reports, replacing earlier output; one (report, rows) row each."""
-    rows = [(name, write_report(spark, tables, name, target)) for name in names]
-    return report_counts(spark, rows)
+    counts = run_concurrently([partial(write_report, spark, tables, n, target) for n in names], parallelism)
+    return report_counts(spark, list(zip(names, counts)))
 
 
 def publish_dashboard(spark: SparkSession, tables: StoreTables, dashboard: str, target: str) -> DataFrame:
@@ -53,17 +56,22 @@ def publish_dashboard(spark: SparkSession, tables: StoreTables, dashboard: str,
     return publish_reports(spark, tables, DASHBOARDS[dashboard], target)
 
 
-def publish_all_reports(spark: SparkSession, tables: StoreTables, target: str) -> DataFrame:
+def publish_all_reports(
+    spark: SparkSession, tables: StoreTables, target: str, parallelism: int = 8
+) -> DataFrame:
     """Write all 33 standard reports, resuming after a stop.
 
     A report whose completion marker exists is kept as written; any other is
     (re)written with ``overwrite``, which also clears what an interrupted
     attempt left, and is marked complete only afterwards.
     """
-    rows = []
-    for name in REPORTS:
+
+    def publish_one(name: str) -> int:
         if not _is_done(spark, target, name):
             write_report(spark, tables, name, target)
             _mark_done(spark, target, name)
-        rows.append((name, spark.read.parquet(f"{target.rstrip('/')}/{name}").count()))
-    return report_counts(spark, rows)
+        return spark.read.parquet(f"{target.rstrip('/')}/{name}").count()
+
+    names = list(REPORTS)
+    counts = run_concurrently([partial(publish_one, n) for n in names], parallelism)
+    return report_counts(spark, list(zip(names, counts)))

@@ -10,9 +10,14 @@ from __future__ import annotations
 
 import os
 import tempfile
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
@@ -40,6 +45,18 @@ def local_session(
     return builder.getOrCreate()
 
 
+def run_concurrently(tasks: Sequence[Callable[[], T]], parallelism: int = 8) -> list[T]:
+    """Run independent Spark actions from a few driver threads, keeping their order.
+
+    Small reports leave most executors idle; submitting several jobs at once
+    lets the scheduler fill the cluster. Each task is one action.
+    """
+    if parallelism <= 1 or len(tasks) <= 1:
+        return [task() for task in tasks]
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        return list(pool.map(lambda task: task(), tasks))
+
+
 def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
     value = spark.sparkContext.getConf().get(CHECKPOINT_DIR_KEY, None)
     if not value:
@@ -54,15 +71,14 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     session gets a fresh temporary folder, registered as its checkpoint
     folder; any other master must name a shared folder, so this raises.
     """
-    base = _configured_checkpoint_dir(spark)
+    sc = spark.sparkContext
+    base = _configured_checkpoint_dir(spark) or sc.getCheckpointDir()
     if base is None:
-        if not spark.sparkContext.master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError(
                 f"Set {CHECKPOINT_DIR_KEY} to a folder on shared storage; "
                 "cluster jobs keep progress and cut lineage there."
             )
-        base = tempfile.mkdtemp(prefix="storelens-")
-        spark.conf.set(CHECKPOINT_DIR_KEY, base)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(base)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="storelens-"))
+        base = sc.getCheckpointDir()
     return os.path.join(base, *parts) if parts else base

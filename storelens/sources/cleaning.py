@@ -13,11 +13,13 @@ that fails half-way leaves nothing a rerun does not replace.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from storelens.session import run_concurrently
 from storelens.sources.schemas import TABLES
 from storelens.sources.tables import read_table
 
@@ -67,20 +69,19 @@ def write_clean_table(
     Bad rows go to ``target_path/_quarantine/<name>``. Returns the curated
     table read back from storage and the load counts.
     """
+    schema = TABLES[name][1]
     raw = read_table(spark, source_path, name)
+    # Row counts of Parquet files come from their footers, not from a scan.
+    rows_read = raw.count()
     cleaned = cleaned_columns(name, raw)
     is_bad = bad_row(name)
-    # One pass over the input for the input-side counts.
-    counts = cleaned.agg(
-        F.count(F.lit(1)).alias("rows_read"), F.count_if(is_bad).alias("rows_quarantined")
-    ).first()
     curated_path = f"{target_path.rstrip('/')}/{name}"
     quarantine_path = f"{target_path.rstrip('/')}/_quarantine/{name}"
     cleaned.where(is_bad).write.mode("overwrite").parquet(quarantine_path)
     cleaned.where(~is_bad).distinct().write.mode("overwrite").parquet(curated_path)
-    curated = spark.read.schema(TABLES[name][1]).parquet(curated_path)
+    quarantined = spark.read.schema(schema).parquet(quarantine_path).count()
+    curated = spark.read.schema(schema).parquet(curated_path)
     written = curated.count()
-    rows_read, quarantined = counts["rows_read"], counts["rows_quarantined"]
     return curated, {
         "rows_read": rows_read,
         "rows_quarantined": quarantined,
@@ -89,14 +90,21 @@ def write_clean_table(
     }
 
 
-def ingest_store_tables(spark: SparkSession, source_path: str, target_path: str) -> DataFrame:
-    """Clean all seven extracts into curated tables; one count row per table."""
-    rows = []
-    for name in TABLES:
-        _, c = write_clean_table(spark, source_path, target_path, name)
-        rows.append(
-            (name, c["rows_read"], c["rows_quarantined"], c["duplicates_dropped"], c["rows_written"])
-        )
+def ingest_store_tables(
+    spark: SparkSession, source_path: str, target_path: str, parallelism: int = 4
+) -> DataFrame:
+    """Clean all seven extracts into curated tables; one count row per table.
+
+    The tables are independent, so their loads are submitted concurrently.
+    """
+    names = list(TABLES)
+    results = run_concurrently(
+        [partial(write_clean_table, spark, source_path, target_path, n) for n in names], parallelism
+    )
+    rows = [
+        (name, c["rows_read"], c["rows_quarantined"], c["duplicates_dropped"], c["rows_written"])
+        for name, (_, c) in zip(names, results)
+    ]
     return spark.createDataFrame(
         rows,
         "table_name string, rows_read bigint, rows_quarantined bigint, "
