@@ -23,6 +23,9 @@ MONTH_NAMES = (
     "July", "August", "September", "October", "November", "December",
 )
 
+# English weekday names, Sunday first, as Spark's dayofweek numbers them.
+WEEKDAY_NAMES = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday")
+
 # Funnel stage URLs: the home page, the product listing (product pages are
 # matched by prefix), the checkout steps and the order confirmation page.
 HOME_URL = "/home"

@@ -249,6 +249,22 @@ def approx_monthly_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis.approx_monthly_visitors(load_tables(spark, tables_dir))
 
 
+def landing_page_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analysis.landing_page_conversion(load_tables(spark, tables_dir))
+
+
+def weekday_hour_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analysis.weekday_hour_orders(load_tables(spark, tables_dir))
+
+
+def channel_monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analysis.channel_monthly_trend(load_tables(spark, tables_dir))
+
+
+def product_refund_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analysis.product_refund_reasons(load_tables(spark, tables_dir))
+
+
 # Cleaning and loading.
 def ingest_store_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.ingest_store_tables(spark, tables_dir, _output_dir(spark, tables_dir, "curated"))

@@ -345,6 +345,104 @@ def approx_monthly_visitors(t: StoreTables, lg_k: int = 14) -> DataFrame:
     )
 
 
+def landing_page_conversion(t: StoreTables) -> DataFrame:
+    """Sessions, ordering sessions, orders and revenue per landing page, with conversion percent.
+
+    The landing page is the first page viewed (as in ``entry_pages``); only
+    known sessions with pageviews take part, each once, and each order counts
+    once. This is the landing-page test read-out: which first page converts.
+    """
+    pages = facts.pageviews_per_session(t.website_pageviews).select(SID, "entry_page")
+    sessions = facts.session_copies(t.website_sessions).join(pages, SID)
+    per_session = sessions.join(_orders_once_per_session(t.store_orders), SID, "left")
+    grouped = per_session.groupBy("entry_page").agg(
+        F.count(SID).alias("sessions"),
+        F.count_if(F.col("orders") > 0).alias("ordering_sessions"),
+        F.sum(F.coalesce(F.col("orders"), F.lit(0))).alias("orders"),
+        F.sum("revenue").alias("revenue"),
+    )
+    return grouped.select(
+        "entry_page",
+        "sessions",
+        "ordering_sessions",
+        "orders",
+        F.col("revenue").cast("decimal(22,2)"),
+        M.ratio(F.col("ordering_sessions") * 100, F.col("sessions"), 2).alias("conversion_pct"),
+    ).orderBy(F.desc("sessions"), "entry_page")
+
+
+def weekday_hour_orders(t: StoreTables) -> DataFrame:
+    """Distinct orders and their revenue per weekday and hour of the order time, for staffing.
+
+    Weekdays run 1 (Sunday) to 7 (Saturday). Stored copies count once.
+    """
+    orders = t.store_orders.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+        F.max("created_at").alias("created_at"), F.max("price_usd").alias("price_usd")
+    )
+    created = F.col("created_at")
+    day = F.dayofweek(created)
+    # English weekday names, Sunday first, matching dayofweek's numbering.
+    names = F.array(*[F.lit(n) for n in M.WEEKDAY_NAMES])
+    return (
+        orders.groupBy(day.alias("weekday"), F.element_at(names, day).alias("weekday_name"), F.hour(created).alias("hour"))
+        .agg(F.count("order_id").alias("orders"), F.sum("price_usd").cast("decimal(22,2)").alias("revenue"))
+        .orderBy("weekday", "hour")
+    )
+
+
+def channel_monthly_trend(t: StoreTables) -> DataFrame:
+    """Distinct sessions, orders and order revenue per year, month and resolved channel.
+
+    Shows how the channel mix moves over time; orders are dated by their
+    session and each counts once.
+    """
+    created = F.col("created_at")
+    sessions = (
+        t.website_sessions.where(F.col(SID).isNotNull())
+        .select(
+            SID,
+            F.year(created).alias("year"),
+            F.month(created).alias("month"),
+            M.resolved_channel().alias("channel"),
+        )
+        .repartition(SID)
+        .distinct()
+    )
+    per_session = sessions.join(_orders_once_per_session(t.store_orders), SID, "left")
+    return (
+        per_session.groupBy("year", "month", "channel")
+        .agg(
+            F.count(SID).alias("sessions"),
+            F.sum(F.coalesce(F.col("orders"), F.lit(0))).alias("orders"),
+            F.sum("revenue").cast("decimal(22,2)").alias("revenue"),
+        )
+        .orderBy("year", "month", "channel")
+    )
+
+
+def product_refund_reasons(t: StoreTables) -> DataFrame:
+    """Distinct refunds and refunded amount per refunded item's product and normalised reason.
+
+    Refunds whose item is unknown fall under a NULL product. Reasons are
+    trimmed and lower-cased, as in ``refunds_by_reason``.
+    """
+    refunds = t.order_item_refunds.distinct()
+    items = (
+        t.order_items.where(F.col("order_item_id").isNotNull())
+        .groupBy("order_item_id")
+        .agg(F.min("product_id").alias("product_id"))
+    )
+    return (
+        refunds.join(items, "order_item_id", "left")
+        .groupBy("product_id", F.lower(F.trim("refund_reason")).alias("reason"))
+        .agg(
+            F.count_distinct("order_item_refund_id").alias("refunds"),
+            F.sum(F.coalesce(F.col("refund_amount_usd"), F.lit(0))).cast("decimal(22,2)").alias("amount"),
+        )
+        .orderBy("product_id", F.desc("refunds"), "reason")
+    )
+
+
 # Plain SQL statements of the analyses above (DuckDB dialect), used as
 # independent checks over the raw tables.
 SESSION_FACTS_SQL = """
@@ -470,3 +568,57 @@ WHERE o.price_usd IS NULL OR o.price_usd IS DISTINCT FROM i.items_price
    OR o.cogs_usd IS NULL OR o.cogs_usd IS DISTINCT FROM i.items_cogs
    OR COALESCE(i.item_count, 0) IS DISTINCT FROM o.items_purchased
 """
+
+LANDING_PAGE_CONVERSION_SQL = f"""
+WITH first_page AS (
+  SELECT website_session_id,
+         split_part(first(pageview_url ORDER BY created_at, website_pageview_id)
+                    FILTER (WHERE pageview_url IS NOT NULL), ',', 1) AS entry_page
+  FROM website_pageviews GROUP BY website_session_id),
+s AS (SELECT DISTINCT ws.website_session_id, fp.entry_page
+      FROM website_sessions ws JOIN first_page fp ON ws.website_session_id = fp.website_session_id),
+o AS (SELECT DISTINCT website_session_id, order_id, price_usd FROM store_orders)
+SELECT s.entry_page, CAST(COUNT(DISTINCT s.website_session_id) AS BIGINT) AS sessions,
+       CAST(COUNT(DISTINCT o.website_session_id) AS BIGINT) AS ordering_sessions,
+       CAST(COUNT(DISTINCT o.order_id) AS BIGINT) AS orders,
+       CAST(SUM(o.price_usd) AS DECIMAL(22,2)) AS revenue,
+       {exact_ratio('100 * COUNT(DISTINCT o.website_session_id)', 'COUNT(DISTINCT s.website_session_id)', 2)}
+         AS conversion_pct
+FROM s LEFT JOIN o ON s.website_session_id = o.website_session_id
+GROUP BY s.entry_page
+"""
+
+WEEKDAY_HOUR_ORDERS_SQL = """
+SELECT CAST(dayofweek(created_at) + 1 AS INTEGER) AS weekday, dayname(created_at) AS weekday_name,
+       CAST(hour(created_at) AS INTEGER) AS hour, CAST(COUNT(*) AS BIGINT) AS orders,
+       CAST(SUM(price_usd) AS DECIMAL(22,2)) AS revenue
+FROM (SELECT DISTINCT * FROM store_orders WHERE order_id IS NOT NULL)
+GROUP BY 1, 2, 3
+"""
+
+CHANNEL_MONTHLY_TREND_SQL = """
+WITH s AS (
+  SELECT DISTINCT website_session_id, CAST(year(created_at) AS INTEGER) AS year,
+         CAST(month(created_at) AS INTEGER) AS month,
+         CASE WHEN utm_source IS NOT NULL THEN utm_source
+              WHEN http_referer IS NULL THEN 'Direct'
+              WHEN http_referer LIKE '%gsearch%' THEN 'gsearch'
+              WHEN http_referer LIKE '%bsearch%' THEN 'bsearch'
+              WHEN http_referer LIKE '%social%' THEN 'socialbook'
+              ELSE 'Other' END AS channel
+  FROM website_sessions WHERE website_session_id IS NOT NULL),
+o AS (SELECT DISTINCT website_session_id, order_id, price_usd FROM store_orders)
+SELECT year, month, channel, CAST(COUNT(DISTINCT s.website_session_id) AS BIGINT) AS sessions,
+       CAST(COUNT(DISTINCT o.order_id) AS BIGINT) AS orders, CAST(SUM(o.price_usd) AS DECIMAL(22,2)) AS revenue
+FROM s LEFT JOIN o ON s.website_session_id = o.website_session_id
+GROUP BY 1, 2, 3
+"""
+
+PRODUCT_REFUND_REASONS_SQL = """
+SELECT i.product_id, lower(trim(r.refund_reason, ' ')) AS reason,
+       CAST(COUNT(DISTINCT r.order_item_refund_id) AS BIGINT) AS refunds,
+       CAST(SUM(COALESCE(r.refund_amount_usd, 0)) AS DECIMAL(22,2)) AS amount
+FROM (SELECT DISTINCT * FROM order_item_refunds) r
+LEFT JOIN (SELECT DISTINCT order_item_id, product_id FROM order_items) i ON r.order_item_id = i.order_item_id
+GROUP BY 1, 2
+"""

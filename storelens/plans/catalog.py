@@ -81,6 +81,10 @@ EXTRA_REPORTS: dict[str, Report] = {
     "order_item_reconciliation": analysis.order_item_reconciliation,
     "approx_sessions_by_month": analysis.approx_sessions_by_month,
     "approx_monthly_visitors": analysis.approx_monthly_visitors,
+    "landing_page_conversion": analysis.landing_page_conversion,
+    "weekday_hour_orders": analysis.weekday_hour_orders,
+    "channel_monthly_trend": analysis.channel_monthly_trend,
+    "product_refund_reasons": analysis.product_refund_reasons,
 }
 
 # The reports behind each dashboard.
