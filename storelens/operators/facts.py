@@ -8,11 +8,13 @@ keys are shuffled at full width, and every ``COUNT(DISTINCT ...)`` pair adds an
 
 These helpers reduce each side to one row per join key *before* joining:
 
-* the many side (orders, refunds) is aggregated per key with map-side partial
-  aggregation, which also absorbs hot keys (one session or order holding a
-  large share of rows costs one partial row per task, not one task);
-* the one side keeps one row per distinct stored row and counts its copies,
-  after a single shuffle on the join key that the join then reuses.
+* the many side (orders, refunds) is aggregated per key, first per (key, id)
+  and then per key, both with map-side partial aggregation;
+* the one side keeps one row per distinct stored row and counts its copies.
+
+Every step combines rows map-side before it shuffles, so a hot key, or one
+row stored a huge number of times, costs one partial row per task instead of
+landing in a single task. The join then meets one row per key on each side.
 
 A joined-row measure is then a product: a session stored twice with three
 orders stands for six joined rows. Distinct counts become sums, because an
@@ -32,26 +34,21 @@ SID = "website_session_id"
 
 
 def _keyed(df: DataFrame, key: str, attrs: list[Column | str], rows: Column, rows_alias: str) -> DataFrame:
-    """One row per distinct (key, attrs), with ``rows`` counting its stored copies.
-
-    The explicit repartition on ``key`` lets the grouping and the following
-    join on ``key`` share one shuffle.
-    """
-    return df.repartition(key).groupBy(F.col(key), *attrs).agg(rows.alias(rows_alias))
+    """One row per distinct (key, attrs), with ``rows`` counting its stored copies."""
+    return df.groupBy(F.col(key), *attrs).agg(rows.alias(rows_alias))
 
 
-def _per_key_with_distinct(df: DataFrame, key: str, inner: str, inner_aggs, outer_aggs) -> DataFrame:
-    """Aggregate per (key, inner), then per key, over a single shuffle on ``key``.
+def per_key_with_distinct(df: DataFrame, key: str, inner: str, inner_aggs, outer_aggs) -> DataFrame:
+    """Aggregate per (key, inner), then per key.
 
     Every row of one ``inner`` value shares its ``key`` (an order belongs to
-    one session, a refund to one order), so hash partitioning on ``key``
-    already places both groupings; Spark's own distinct-count plan would
-    shuffle twice. Keys here are small groups (orders of a session, refunds
-    of an order), so nothing is lost by skipping map-side combining.
+    one session, a refund to one order), so counting the first-level groups
+    gives the distinct count of ``inner`` per key without a distinct
+    aggregate. Both levels combine map-side, so a key with a huge number of
+    rows is spread over tasks by ``inner`` at the first shuffle.
     """
     return (
         df.where(F.col(key).isNotNull())
-        .repartition(key)
         .groupBy(key, inner)
         .agg(*inner_aggs)
         .groupBy(key)
@@ -61,7 +58,7 @@ def _per_key_with_distinct(df: DataFrame, key: str, inner: str, inner_aggs, oute
 
 def orders_per_session(orders: DataFrame) -> DataFrame:
     """Order aggregates per non-NULL session id."""
-    return _per_key_with_distinct(
+    return per_key_with_distinct(
         orders,
         SID,
         "order_id",
@@ -120,7 +117,7 @@ def distinct_orders() -> Column:
 
 def refunds_per_order(refunds: DataFrame) -> DataFrame:
     """Refund aggregates per non-NULL order id."""
-    return _per_key_with_distinct(
+    return per_key_with_distinct(
         refunds,
         "order_id",
         "order_item_refund_id",

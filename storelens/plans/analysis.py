@@ -20,15 +20,16 @@ SID = facts.SID
 
 def _orders_once_per_session(orders: DataFrame) -> DataFrame:
     """Per session: distinct orders and the revenue of those orders, each once."""
-    one_per_order = (
-        orders.where(F.col(SID).isNotNull())
-        .groupBy(SID, "order_id")
-        .agg(F.max("price_usd").alias("price_usd"))
-    )
-    return one_per_order.groupBy(SID).agg(
-        F.count("order_id").alias("orders"),
-        F.sum("price_usd").alias("revenue"),
-        F.count("price_usd").alias("priced_orders"),
+    return facts.per_key_with_distinct(
+        orders,
+        SID,
+        "order_id",
+        [F.max("price_usd").alias("price_usd")],
+        [
+            F.count("order_id").alias("orders"),
+            F.sum("price_usd").alias("revenue"),
+            F.count("price_usd").alias("priced_orders"),
+        ],
     )
 
 
@@ -39,10 +40,9 @@ def session_facts(t: StoreTables) -> DataFrame:
     further aggregations from it instead of re-joining the raw tables.
     """
     sessions = t.website_sessions.where(F.col(SID).isNotNull())
-    # Shuffled once on the session id; the distinct and both joins reuse that layout.
+    # Copies of a session collapse map-side before the shuffle.
     base = (
         sessions.select(SID, "created_at", "user_id", "device_type", M.resolved_channel().alias("channel"))
-        .repartition(SID)
         .distinct()
     )
     pages = facts.pageviews_per_session(t.website_pageviews).select(SID, "distinct_pageviews", "entry_page")
@@ -71,7 +71,6 @@ def user_visit_summary(t: StoreTables) -> DataFrame:
     sessions = (
         t.website_sessions.where(F.col("user_id").isNotNull() & F.col(SID).isNotNull())
         .select(SID, "user_id", "created_at")
-        .repartition(SID)
         .distinct()
     )
     per_session = sessions.join(_orders_once_per_session(t.store_orders), SID, "left")
@@ -206,14 +205,22 @@ def segment_product_metrics(t: StoreTables) -> DataFrame:
     orders = facts.order_refunds(
         t.store_orders, t.order_item_refunds, "user_id", "primary_product_id", "price_usd"
     ).where(F.col("order_id").isNotNull())
+    # Summed per visitor and product before meeting the segments, so a shared
+    # account or the NULL visitor is one partial row per task, not one join task.
+    per_user = orders.groupBy("user_id", "primary_product_id").agg(
+        F.count("order_id").alias("orders"),
+        F.sum("price_usd").alias("revenue"),
+        F.count("price_usd").alias("priced"),
+        F.sum(facts.distinct_refunds()).alias("refunds"),
+    )
     grouped = (
-        orders.join(latest, "user_id", "left")
+        per_user.join(latest, "user_id", "left")
         .groupBy("segment", "primary_product_id")
         .agg(
-            F.count("order_id").alias("orders"),
-            F.sum("price_usd").alias("revenue"),
-            F.count("price_usd").alias("priced"),
-            F.sum(facts.distinct_refunds()).alias("refunds"),
+            F.sum("orders").alias("orders"),
+            F.sum("revenue").alias("revenue"),
+            F.sum("priced").alias("priced"),
+            F.sum("refunds").alias("refunds"),
         )
     )
     return grouped.select(
@@ -316,20 +323,30 @@ def distinct_estimate(column: str, lg_k: int = 14):
 
 
 def approx_sessions_by_month(t: StoreTables, lg_k: int = 14) -> DataFrame:
-    """Estimated distinct sessions and orders per year and month of the session start."""
-    sessions = t.website_sessions.select(SID, "created_at")
-    orders = t.store_orders.where(F.col(SID).isNotNull()).select(SID, "order_id")
+    """Estimated distinct sessions and orders per year and month of the session start.
+
+    Orders are first folded into one small sketch per session, so the join
+    meets one row per session; the month's order sketch is the union of its
+    sessions' sketches.
+    """
     created = F.col("created_at")
+    sessions = t.website_sessions.select(
+        SID,
+        F.year(created).alias("year"),
+        F.month(created).alias("month_number"),
+        M.month_name(created).alias("month_name"),
+    ).distinct()
+    order_sketches = (
+        t.store_orders.where(F.col(SID).isNotNull())
+        .groupBy(SID)
+        .agg(F.hll_sketch_agg("order_id", lg_k).alias("orders_sketch"))
+    )
     return (
-        sessions.join(orders, SID, "left")
-        .groupBy(
-            F.year(created).alias("year"),
-            F.month(created).alias("month_number"),
-            M.month_name(created).alias("month_name"),
-        )
+        sessions.join(order_sketches, SID, "left")
+        .groupBy("year", "month_number", "month_name")
         .agg(
             distinct_estimate(SID, lg_k).alias("total_sessions"),
-            distinct_estimate("order_id", lg_k).alias("total_orders"),
+            F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("orders_sketch")), F.lit(0)).alias("total_orders"),
         )
         .orderBy("year", "month_number")
     )
@@ -405,7 +422,6 @@ def channel_monthly_trend(t: StoreTables) -> DataFrame:
             F.month(created).alias("month"),
             M.resolved_channel().alias("channel"),
         )
-        .repartition(SID)
         .distinct()
     )
     per_session = sessions.join(_orders_once_per_session(t.store_orders), SID, "left")
@@ -426,19 +442,24 @@ def product_refund_reasons(t: StoreTables) -> DataFrame:
     Refunds whose item is unknown fall under a NULL product. Reasons are
     trimmed and lower-cased, as in ``refunds_by_reason``.
     """
-    refunds = t.order_item_refunds.distinct()
+    # One row per distinct refund, then per (item, reason): refunds with no
+    # item collapse map-side into a few rows before the join on the item id.
+    per_item = (
+        t.order_item_refunds.distinct()
+        .groupBy("order_item_id", F.lower(F.trim("refund_reason")).alias("reason"), "order_item_refund_id")
+        .agg(F.sum(F.coalesce(F.col("refund_amount_usd"), F.lit(0))).alias("amount"))
+        .groupBy("order_item_id", "reason")
+        .agg(F.count("order_item_refund_id").alias("refunds"), F.sum("amount").alias("amount"))
+    )
     items = (
         t.order_items.where(F.col("order_item_id").isNotNull())
         .groupBy("order_item_id")
         .agg(F.min("product_id").alias("product_id"))
     )
     return (
-        refunds.join(items, "order_item_id", "left")
-        .groupBy("product_id", F.lower(F.trim("refund_reason")).alias("reason"))
-        .agg(
-            F.count_distinct("order_item_refund_id").alias("refunds"),
-            F.sum(F.coalesce(F.col("refund_amount_usd"), F.lit(0))).cast("decimal(22,2)").alias("amount"),
-        )
+        per_item.join(items, "order_item_id", "left")
+        .groupBy("product_id", "reason")
+        .agg(F.sum("refunds").alias("refunds"), F.sum("amount").cast("decimal(22,2)").alias("amount"))
         .orderBy("product_id", F.desc("refunds"), "reason")
     )
 
