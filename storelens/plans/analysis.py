@@ -7,7 +7,7 @@ small one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions import measures as M
@@ -194,13 +194,15 @@ def segment_product_metrics(t: StoreTables) -> DataFrame:
     A visitor's segment is their latest assignment (the smallest segment text
     on a tie); each order counts once.
     """
-    by_user = Window.partitionBy("user_id")
+    # Two aggregates instead of a per-visitor window: the smallest segment per
+    # assignment time, then the one at the latest time. Both combine map-side,
+    # so a visitor with a huge assignment history never sorts in one task.
     latest = (
-        t.user_segments.where(F.col("user_id").isNotNull())
-        .withColumn("_latest", F.max("assigned_at").over(by_user))
-        .where(F.col("assigned_at") == F.col("_latest"))
-        .groupBy("user_id")
+        t.user_segments.where(F.col("user_id").isNotNull() & F.col("assigned_at").isNotNull())
+        .groupBy("user_id", "assigned_at")
         .agg(F.min("segment").alias("segment"))
+        .groupBy("user_id")
+        .agg(F.max_by("segment", "assigned_at").alias("segment"))
     )
     orders = facts.order_refunds(
         t.store_orders, t.order_item_refunds, "user_id", "primary_product_id", "price_usd"

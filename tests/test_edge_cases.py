@@ -198,3 +198,22 @@ def test_empty_tables(spark):
     assert [r[2] for r in run(t, "funnel_dropoff")] == [0, 0, 0, 0]
     for name in EXTRA_REPORTS:
         report(name)(t).collect()
+
+
+def test_latest_segment_wins_and_ties_take_the_smallest(spark):
+    rows = golden_rows()
+    user_of = {s[0]: s[2] for s in rows["website_sessions"]}
+    orders = [o[:3] + (user_of[o[2]],) + o[4:] for o in rows["store_orders"]]
+    start = ts("2012-01-01 00:00:00")
+    # Visitor 1 has a long history; two segments share the latest time.
+    history = [(1, f"h{n:03d}", start + timedelta(hours=n)) for n in range(300)]
+    latest = start + timedelta(days=400)
+    segments = history + [(1, "vip", latest), (1, "loyal", latest), (1, "loyal", latest), (2, "new", start)]
+    t = with_rows(spark, store_orders=orders, user_segments=segments)
+    got = {(r[0], r[1]): r[2:] for r in run(t, "segment_product_metrics")}
+    assert got == {
+        ("loyal", 1): (1, D("80.00"), D("2.0000")),
+        ("loyal", 2): (1, D("30.00"), D("1.0000")),
+        ("new", 1): (1, D("50.00"), D("0.0000")),
+        (None, 1): (1, D("50.00"), D("0.0000")),
+    }
