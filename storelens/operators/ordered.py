@@ -7,29 +7,47 @@ row threshold are split into time buckets: the lag is taken inside each
 bucket in parallel, and the first row of a bucket takes the last row of the
 group's previous non-empty bucket, found from a table with one row per bucket.
 Ordinary groups keep the plain window. The result is the same either way.
+
+Bucket widths are sized per hot group from its row count and time span, so a
+group of a billion rows gets about a billion / ``bucket_rows`` buckets rather
+than a fixed calendar slice that would itself grow with the data.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _HOT_KEY = "_hot_group"
 _BUCKET = "_time_bucket"
 _LAST = "_bucket_last"
+_START = "_bucket_start"
+_WIDTH = "_bucket_width"
+
 
+def _micros(order_time: str) -> Column:
+    return F.unix_micros(F.col(order_time).cast("timestamp"))
 
-def hot_groups(df: DataFrame, group: str, min_rows: int) -> DataFrame:
-    """Groups with more than ``min_rows`` rows; NULL counts as a group.
 
-    There can be at most ``rows / min_rows`` of them, so the result is small
-    enough to broadcast by construction.
+def hot_group_spans(df: DataFrame, group: str, order_time: str, min_rows: int, bucket_rows: int) -> DataFrame:
+    """Hot groups with the start and width, in microseconds, of their time buckets.
+
+    One row per group above ``min_rows`` rows, so at most ``rows / min_rows``
+    rows. The width splits the group's time span into ``ceil(rows /
+    bucket_rows)`` equal parts, at least one microsecond each.
     """
-    return (
+    micros = _micros(order_time)
+    stats = (
         df.groupBy(group)
-        .agg(F.count(F.lit(1)).alias("_rows"))
+        .agg(F.count(F.lit(1)).alias("_rows"), F.min(micros).alias("_first"), F.max(micros).alias("_last"))
         .where(F.col("_rows") > min_rows)
-        .select(F.col(group).alias(_HOT_KEY))
+    )
+    pieces = F.ceil(F.col("_rows") / F.lit(bucket_rows))
+    span = F.col("_last") - F.col("_first") + F.lit(1)
+    return stats.select(
+        F.col(group).alias(_HOT_KEY),
+        F.col("_first").alias(_START),
+        F.greatest(F.ceil(span / pieces), F.lit(1)).alias(_WIDTH),
     )
 
 
@@ -41,16 +59,16 @@ def previous_in_group(
     value: str,
     out: str,
     hot_group_rows: int = 1_000_000,
-    bucket_seconds: int = 3600,
+    bucket_rows: int = 250_000,
 ) -> DataFrame:
     """Add ``out``: ``value`` of the previous row of the same ``group``.
 
     Rows are ordered by (``order_time``, ``order_tiebreak``) within a group,
     NULL groups forming one group. ``hot_group_rows`` is the group size above
-    which a group is split into buckets of ``bucket_seconds`` of
-    ``order_time``.
+    which a group is split into equal-width spans of ``order_time``, as many
+    as it takes for ``bucket_rows`` rows per span when times are spread evenly.
     """
-    hot = F.broadcast(hot_groups(df, group, hot_group_rows))
+    hot = F.broadcast(hot_group_spans(df, group, order_time, hot_group_rows, bucket_rows))
     is_hot = df[group].eqNullSafe(hot[_HOT_KEY])
 
     ordinary = df.join(hot, is_hot, "left_anti")
@@ -59,8 +77,11 @@ def previous_in_group(
     )
     ordinary = ordinary.withColumn(out, F.lag(value).over(in_group))
 
-    hot_rows = df.join(hot, is_hot, "left_semi").withColumn(
-        _BUCKET, F.floor(F.unix_micros(F.col(order_time).cast("timestamp")) / (bucket_seconds * 1_000_000))
+    offset = _micros(order_time) - F.col(_START)
+    hot_rows = (
+        df.join(hot, is_hot, "inner")
+        .withColumn(_BUCKET, F.floor(offset / F.col(_WIDTH)))
+        .select(*df.columns, _BUCKET)
     )
     in_bucket = Window.partitionBy(group, _BUCKET).orderBy(
         F.asc_nulls_first(order_time), F.asc_nulls_first(order_tiebreak)

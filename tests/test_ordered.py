@@ -9,7 +9,7 @@ from conftest import data_dir
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from storelens.operators.ordered import hot_groups, previous_in_group
+from storelens.operators.ordered import hot_group_spans, previous_in_group
 from storelens.plans.marketing import visit_gaps
 from storelens.sources.tables import load_tables
 
@@ -35,16 +35,49 @@ def test_split_groups_match_plain_window(spark):
         data.append((g, i, t))
     data += data[:50]
     df = spark.createDataFrame(data, "g bigint, id bigint, t timestamp_ntz")
-    split = previous_in_group(df, "g", "t", "id", "t", "prev", hot_group_rows=100, bucket_seconds=3600)
+    split = previous_in_group(df, "g", "t", "id", "t", "prev", hot_group_rows=100, bucket_rows=50)
     assert rows(split) == rows(plain_lag(df))
 
 
 def test_hot_groups_bound(spark):
-    df = spark.createDataFrame([(i % 3,) for i in range(100)] + [(None,)] * 40, "g bigint")
-    hot = {r[0] for r in hot_groups(df, "g", 33).collect()}
+    t = datetime(2014, 1, 1)
+    df = spark.createDataFrame([(i % 3, t) for i in range(100)] + [(None, t)] * 40, "g bigint, t timestamp_ntz")
+    hot = {r[0] for r in hot_group_spans(df, "g", "t", 33, 10).collect()}
     assert hot == {0, None}
 
 
+def test_bucket_width_follows_group_size(spark):
+    start = datetime(2014, 1, 1)
+    # Made-up rows: one group of 1,000 rows spread over 1,000 seconds.
+    df = spark.createDataFrame([(1, start + timedelta(seconds=i)) for i in range(1000)], "g bigint, t timestamp_ntz")
+    (span,) = hot_group_spans(df, "g", "t", 10, 100).collect()
+    # The span from first to last row is 999 s, cut into ten parts.
+    assert span._bucket_width == 99_900_001
+    buckets = df.select(F.floor((F.unix_micros(F.col("t").cast("timestamp")) - span._bucket_start) / span._bucket_width))
+    assert buckets.distinct().count() == 10
+
+
+def test_split_groups_with_clustered_times(spark):
+    rng = random.Random(11)
+    start = datetime(2014, 1, 1)
+    data = []
+    # Made-up rows: most of a hot group share a handful of instants, a few are
+    # far away, and some times are NULL.
+    for i in range(2000):
+        g = rng.choice([1, 1, 1, 1, 2, None])
+        if rng.random() < 0.05:
+            t = None
+        elif rng.random() < 0.9:
+            t = start + timedelta(seconds=rng.randrange(0, 3))
+        else:
+            t = start + timedelta(days=rng.randrange(1, 400))
+        data.append((g, i, t))
+    data += data[:30]
+    df = spark.createDataFrame(data, "g bigint, id bigint, t timestamp_ntz")
+    split = previous_in_group(df, "g", "t", "id", "t", "prev", hot_group_rows=50, bucket_rows=20)
+    assert rows(split) == rows(plain_lag(df))
+
+
 def test_visit_gaps_same_with_split_visitors(spark):
     tables = load_tables(spark, data_dir("sf0.01"))
     plain = visit_gaps(tables, hot_user_rows=10**12)
