@@ -11,12 +11,13 @@ back from storage.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from storelens.plans import analysis, catalog, executive, finance, investor, marketing, operations, publish, website
 from storelens.session import work_dir
-from storelens.sources import cleaning
+from storelens.sources import bucketed, cleaning
 from storelens.sources.tables import load_tables
 from storelens.streaming import jobs as streams
 
@@ -285,6 +286,24 @@ def clean_store_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.write_clean_table(spark, tables_dir, target, "store_orders")[0]
 
 
+def bucket_store_tables(spark: SparkSession, tables_dir: str, buckets: int = 16) -> DataFrame:
+    """Write the tables as catalog tables, session-keyed ones bucketed by session id.
+
+    One row per table: its name, bucket count (NULL when not bucketed) and
+    stored rows.
+    """
+    source = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    database = f"storelens_{source}"
+    # A database created by this run gets a fresh folder: a session-scoped
+    # catalog forgets its tables, and Spark will not create one over old files.
+    location = f"{_output_dir(spark, tables_dir, 'bucketed')}/{uuid.uuid4().hex}"
+    written = bucketed.write_bucketed_tables(spark, load_tables(spark, tables_dir), database, buckets, location)
+    rows = [
+        (name, buckets if name in bucketed.SESSION_KEYED else None, df.count()) for name, df in written.items()
+    ]
+    return spark.createDataFrame(rows, "table_name string, buckets int, stored_rows bigint")
+
+
 # Views and publishing.
 def register_report_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.register_report_views(spark, load_tables(spark, tables_dir))

@@ -24,7 +24,11 @@ def spark():
     session = local_session(
         app_name="storelens-tests",
         shuffle_partitions=8,
-        extra={"spark.checkpoint.dir": checkpoints, "spark.sql.session.timeZone": "UTC"},
+        extra={
+            "spark.checkpoint.dir": checkpoints,
+            "spark.sql.warehouse.dir": os.path.join(checkpoints, "warehouse"),
+            "spark.sql.session.timeZone": "UTC",
+        },
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session
