@@ -70,25 +70,31 @@ class PieceEncoder:
         #: Pieces that may at once merge into a better one: of these, only the leftmost is made in a round.
         self.careful = careful
         self.pair, self.rank, self.made = np.array(sorted(pairs), np.int64).T.copy()
+        #: Whether some pair falls into a slot; most pairs that no piece holds are told apart by this alone.
+        self.likely = np.zeros(1 << 22, bool)
+        self.likely[_slot(self.pair)] = True
         self.known: dict[str, bytes] = {}
 
-    def _ranked(self, symbols: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each symbol, the rank of its pair with the next one and the piece they make."""
-        rank, made = np.full(len(symbols), NO_PAIR), np.zeros(len(symbols), np.int64)
-        pairs = symbols[:-1] << 32 | symbols[1:]
-        at = np.minimum(np.searchsorted(self.pair, pairs), len(self.pair) - 1)
-        there = np.flatnonzero((self.pair[at] == pairs) & (word[:-1] == word[1:]))
-        rank[there], made[there] = self.rank[at[there]], self.made[at[there]]
-        return rank, made
+    def _rank(self, at: np.ndarray, symbols: np.ndarray, word: np.ndarray, rank: np.ndarray, made: np.ndarray) -> None:
+        """Set the rank of the pairs that start at ``at``, and the pieces they make."""
+        rank[at] = NO_PAIR
+        at = at[at < len(symbols) - 1]
+        pairs = symbols[at] << 32 | symbols[at + 1]
+        likely = np.flatnonzero(self.likely[_slot(pairs)] & (word[at] == word[at + 1]))
+        at, pairs = at[likely], pairs[likely]
+        entry = np.minimum(np.searchsorted(self.pair, pairs), len(self.pair) - 1)
+        there = np.flatnonzero(self.pair[entry] == pairs)
+        rank[at[there]], made[at[there]] = self.rank[entry[there]], self.made[entry[there]]
 
     def merge(self, words: list[str]) -> list[bytes]:
         """The ids of each word, as 32-bit integers; a word is taken to follow a space."""
         text = SPACE + SPACE.join(words)
         symbols = self.symbol_of[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)]
         word = np.repeat(np.arange(len(words)), [len(w) + 1 for w in words])
+        rank, made = np.empty(len(symbols), np.int64), np.zeros(len(symbols), np.int64)
+        self._rank(np.arange(len(symbols)), symbols, word, rank, made)
         done = []
         while len(symbols):
-            rank, made = self._ranked(symbols, word)
             starts = np.flatnonzero(np.diff(word, prepend=-1))
             lengths = np.diff(np.append(starts, len(word)))
             best = np.repeat(np.minimum.reduceat(rank, starts), lengths)
@@ -102,7 +108,9 @@ class PieceEncoder:
             hits = hits[np.where(self.careful[made[hits]], leftmost, place % 2 == 0)]
             symbols[hits] = made[hits]
             going[hits + 1] = False
-            symbols, word = symbols[going], word[going]
+            left = np.cumsum(going)[hits] - 1
+            symbols, word, rank, made = symbols[going], word[going], rank[going], made[going]
+            self._rank(np.concatenate([left, left[left > 0] - 1]), symbols, word, rank, made)
         word, symbols = (np.concatenate(x) for x in zip(*done, strict=True))
         order = np.argsort(word, kind="stable")
         return self._with_bytes(word[order], symbols[order], len(words))
@@ -148,6 +156,10 @@ class PieceEncoder:
             self.known.update(zip(some, self.merge(some), strict=True))
 
 
+def _slot(pairs: np.ndarray) -> np.ndarray:
+    return (pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(42)
+
+
 def _by_length(words: list[str], most: int) -> Iterator[list[str]]:
     """Cut a list of words where the characters so far exceed ``most``."""
     some, length = [], 0

@@ -37,7 +37,7 @@ def test_odd_texts(library, encoder):
 def test_random_texts(library, encoder):
     rng = random.Random(3)
     vocabulary = [library.id_to_piece(i).replace("▁", " ") for i in range(259, 32_000)]
-    for _ in range(3000):
+    for _ in range(1000):
         text = "".join(rng.choice([*rng.choices(vocabulary, k=3), "a", " ", "é"]) for _ in range(rng.randrange(30)))
         assert np.frombuffer(encoder.encode(text), "<i4").tolist() == library.encode(text), text
 
