@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 #: Matches that are summed up in one go; running sums copy their result so far, so long lists go in blocks.
 BLOCK = 256
+SPANS = "array<struct<start:int,end:int,value:string,before:string>>"
 
 
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -44,18 +45,27 @@ def running_sum(numbers: Column) -> Column:
 def matches(text: Column, pattern: str) -> Column:
     """``start``, ``end`` (code points, end exclusive) and ``value`` of all leftmost matches that do not overlap.
 
+    ``before`` holds up to 40 characters that stand between the previous match and this one.
+
     The text between the matches comes from ``split``, the matches from
     ``regexp_extract_all``; their lengths give the positions. ``pattern`` must not match
     an empty string. A text without matches gives an empty array, null gives null.
     """
 
     def placed(found: Column) -> Column:
-        between = F.split(text, pattern, -1)
-        lengths = F.zip_with(F.slice(between, 1, F.size(found)), found, lambda gap, value: F.length(gap) + F.length(value))
-        span = lambda value, end: F.struct((end - F.length(value)).alias("start"), end.alias("end"), value.alias("value"))
-        return F.when(F.size(found) > 0, F.zip_with(found, running_sum(lengths), span)).otherwise(
-            F.array().cast("array<struct<start:int,end:int,value:string>>")
-        )
+        def with_gaps(gaps: Column) -> Column:
+            lengths = F.zip_with(gaps, found, lambda gap, value: F.length(gap) + F.length(value))
+            parts = F.zip_with(found, gaps, lambda value, gap: F.struct(value.alias("value"), F.right(gap, F.lit(40)).alias("before")))
+            return F.zip_with(
+                parts,
+                running_sum(lengths),
+                lambda part, end: F.struct(
+                    (end - F.length(part["value"])).alias("start"), end.alias("end"), part["value"].alias("value"), part["before"].alias("before")
+                ),
+            )
+
+        between = F.slice(F.split(text, pattern, -1), 1, F.size(found))
+        return F.when(F.size(found) > 0, once(between, with_gaps)).otherwise(F.array().cast(SPANS))
 
     return once(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), placed)
 
@@ -63,3 +73,13 @@ def matches(text: Column, pattern: str) -> Column:
 def joined(spans: Column) -> Column:
     """Spans as ``kind:start:end``, comma-joined in their order."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def replaced(text: Column, pattern: str, instead: Callable[[Column], Column]) -> Column:
+    """``text`` with every match of ``pattern`` replaced by ``instead(match)``."""
+
+    def joined_up(found: Column) -> Column:
+        pieces = F.zip_with(F.split(text, pattern, -1), found, lambda gap, value: F.concat(gap, F.coalesce(instead(value), F.lit(""))))
+        return F.when(F.size(found) > 0, F.array_join(pieces, "")).otherwise(text)
+
+    return once(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), joined_up)
