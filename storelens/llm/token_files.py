@@ -17,6 +17,7 @@ from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -28,11 +29,13 @@ END_ID = 2
 FILE_IDS = 1 << 22
 #: Uses that a rule needs at least, and the share of symbols that a round must save to be followed by another.
 LEAST_USES = 32
-LEAST_SAVING = 0.02
+LEAST_SAVING = 0.04
 SLOTS_BITS = 20
 BLOCK_SYMBOLS = 1 << 16
 REMEMBERED_WORDS = 400_000
-WORDS_AT_ONCE = 20_000
+#: How byte-level tokenizers split a text, and the letter that stands for each byte that cannot be printed.
+SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+BYTE_LETTERS = dict(zip((b for b in range(256) if not chr(b).isprintable() or b == 32), range(256, 512)))
 
 
 class WordEncoder:
@@ -53,24 +56,21 @@ class WordEncoder:
             splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
             and rules["normalizer"] is None and not rules["truncation"] and not rules["padding"]
         )
-        zeros = [k for token, k in self.tokenizer.get_vocab().items() if "\u0100" in token]  # stands for the zero byte
-        self.by_word, self.zero = self.by_word and len(zeros) == 1, zeros[0] if zeros else None
+        self.model = self.tokenizer.model
         self.known: dict[str, bytes | None] = {}
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words as one text, parted by a zero byte, which no token but its own contains."""
-        plain = [w for w in words if w and not w[-1].isspace() and "\0" not in w]
-        other = [w for w in words if not w or w[-1].isspace() or "\0" in w]
-        self.known.update(zip(other, self._whole(other), strict=True))
-        for k in range(0, len(plain), WORDS_AT_ONCE):
-            some = plain[k : k + WORDS_AT_ONCE]
-            ids = np.frombuffer(self._whole(["\0".join(some) + "\0"])[0], "<u4")
-            ends = 4 * np.flatnonzero(ids == self.zero)
-            data, starts = ids.tobytes(), np.append(0, ends[:-1] + 4)
-            self.known.update(zip(some, (data[a:b] for a, b in zip(starts.tolist(), ends.tolist(), strict=True)), strict=True))
+    def _learn(self, word: str) -> bytes:
+        """The ids of a new word, from the library's model: what splits a text is applied here to the word alone."""
+        if word[1:].isalpha() and (word[0] == " " or word[0].isalpha()):
+            return self._merged(word)
+        return b"".join([self.known.get(part) or self._merged(part) for part in SPLIT.findall(word)])
+
+    def _merged(self, part: str) -> bytes:
+        tokens = self.model.tokenize(part.encode().decode("latin-1").translate(BYTE_LETTERS))
+        return np.array([t.id for t in tokens], "<u4").tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as 32-bit little-endian integers."""
@@ -82,8 +82,8 @@ class WordEncoder:
         if len(self.known) + len(new) > REMEMBERED_WORDS:
             self.known.clear()
             new = words
-        self.known.update(dict.fromkeys(new))
-        self._learn([w for w in new if not (w[:1] == " " and (w == " " or w[1].isspace()))])
+        for w in new:
+            self.known[w] = None if w[:1] == " " and w[1:2].strip() == "" else self._learn(w)
         found = []
         for text, some in zip(texts, cut, strict=True):
             ids = [self.known[w] for w in some]
@@ -118,8 +118,8 @@ def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         holder[slots] = pairs  # a slot counts one of its pairs; the others have their turn in a later round
         own = holder[slots] == pairs
         uses = np.bincount(slots[own], minlength=len(holder)).astype(np.int32)
-        count = np.where(own, uses[slots], 0)
-        count[count < LEAST_USES] = 0
+        uses[uses < LEAST_USES] = 0
+        count = uses[slots] * own
         best = count > 0
         best[1:] &= count[1:] > count[:-1]
         best[:-1] &= count[:-1] >= count[1:]
@@ -241,7 +241,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
             yield stored()
 
     ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    listed = written(ordered.mapInArrow(filed, "file string, first long, last long, number int, n long"), f"{folder}-files")
+    listed = written(ordered.mapInArrow(filed, "file string, first long, last long, number long, n long"), f"{folder}-files")
     before = Window.orderBy("first", "last", "number").rowsBetween(Window.unboundedPreceding, -1)  # a row for each file
     return listed.select("file", "first", "last", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
 
