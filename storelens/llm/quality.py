@@ -48,9 +48,27 @@ def _with_features(rows: DataFrame) -> DataFrame:
     return rows.select(*TARGETS, "text").mapInArrow(listed, "quality int, toxic int, features array<string>")
 
 
-def fit_weights(present: np.ndarray, target: np.ndarray, penalty: float = 1e-4, rounds: int = 400) -> tuple[float, np.ndarray]:
-    """Logistic regression with an L1 penalty by accelerated proximal gradient steps: the offset and the weights."""
-    x = np.hstack([np.ones((len(target), 1), np.float32), present])
+def _as_bits(sample: DataFrame, target: str, names: list[str]) -> DataFrame:
+    """``target``, and a bit that is always set followed by one for each named feature."""
+    place = {name: k + 1 for k, name in enumerate(names)}
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for found in batch.column(1).to_pylist():
+                flags = np.zeros(len(names) + 1, bool)
+                flags[[0, *(place[f] for f in found if f in place)]] = True
+                rows.append(np.packbits(flags).tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.binary())], [target, "bits"])
+
+    return sample.select(target, "features").mapInArrow(packed, f"{target} int, bits binary")
+
+
+def fit_weights(x: np.ndarray, target: np.ndarray, penalty: float = 1e-4, rounds: int = 400) -> tuple[float, np.ndarray]:
+    """Logistic regression with an L1 penalty by accelerated proximal gradient steps: the offset and the weights.
+
+    The first column of ``x`` holds ones; its weight is the offset, which has no penalty.
+    """
     target = target.astype(np.float32)
     probe = np.ones(x.shape[1], np.float32)
     for _ in range(20):  # power iteration for the largest curvature
@@ -89,12 +107,10 @@ def train(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS
         if 0 < positive < rows_in:
             surprise = F.abs(F.col(target) - F.col("n") * share) / F.sqrt(F.col("n") * share * (1 - share))
             names = sorted(r.feature for r in counts.orderBy(surprise.desc(), "feature").limit(FEATURES).collect())
-            place = {name: k for k, name in enumerate(names)}
-            known = sample.select(target, F.array_intersect("features", F.lit(names)).alias("features")).collect()
-            present = np.zeros((len(known), len(names)), np.float32)
-            for k, row in enumerate(known):
-                present[k, [place[f] for f in row.features]] = 1
-            offset, weights = fit_weights(present, np.array([row[target] for row in known]))
+            known = _as_bits(sample, target, names).toArrow()
+            bits = np.frombuffer(b"".join(known["bits"].to_pylist()), np.uint8).reshape(known.num_rows, -1)
+            present = np.unpackbits(bits, axis=1, count=len(names) + 1)
+            offset, weights = fit_weights(present.astype(np.float32), known[target].to_numpy())
             model[target] = offset, {name: float(w) for name, w in zip(names, weights, strict=True) if w}
     return model
 
