@@ -343,7 +343,7 @@ def publish_investor_dashboard(spark: SparkSession, tables_dir: str) -> DataFram
     return _publish_dashboard(spark, tables_dir, "investor")
 
 
-# Streaming: each job consumes the table's files in ``tables_dir`` as a stream
+# Streaming: each job consumes the files of its table as a stream
 # until no input is left, then returns its output table.
 def _stream_paths(spark: SparkSession, tables_dir: str, job: str) -> tuple[str, str]:
     base = _output_dir(spark, tables_dir, f"streams/{job}")
@@ -352,23 +352,23 @@ def _stream_paths(spark: SparkSession, tables_dir: str, job: str) -> tuple[str,
 
 def stream_ingest_pageviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     target, checkpoint = _stream_paths(spark, tables_dir, "ingest_pageviews")
-    streams.ingest_pageviews(spark, tables_dir, target, checkpoint, file_glob="website_pageviews.parquet")
+    streams.ingest_pageviews(spark, f"{tables_dir}/website_pageviews.parquet", target, checkpoint)
     return spark.read.schema(cleaning.TABLES["website_pageviews"][1]).parquet(target)
 
 
 def stream_hourly_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     target, checkpoint = _stream_paths(spark, tables_dir, "hourly_sessions")
-    streams.hourly_sessions(spark, tables_dir, target, checkpoint, file_glob="website_sessions.parquet")
+    streams.hourly_sessions(spark, f"{tables_dir}/website_sessions.parquet", target, checkpoint)
     return streams.read_upsert_log(spark, target, streams.HOURLY_SESSION_KEYS)
 
 
 def stream_top_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     target, checkpoint = _stream_paths(spark, tables_dir, "top_pages")
-    streams.top_pages(spark, tables_dir, target, checkpoint, file_glob="website_pageviews.parquet")
+    streams.top_pages(spark, f"{tables_dir}/website_pageviews.parquet", target, checkpoint)
     return streams.read_upsert_log(spark, target, streams.TOP_PAGE_KEYS)
 
 
 def stream_daily_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     target, checkpoint = _stream_paths(spark, tables_dir, "daily_orders")
-    streams.daily_orders(spark, tables_dir, target, checkpoint, file_glob="store_orders.parquet")
+    streams.daily_orders(spark, f"{tables_dir}/store_orders.parquet", target, checkpoint)
     return streams.read_upsert_log(spark, target, streams.DAILY_ORDER_KEYS)

@@ -26,7 +26,10 @@ _WIDTH = "_bucket_width"
 
 
 def _micros(order_time: str) -> Column:
-    return F.unix_micros(F.col(order_time).cast("timestamp"))
+    """Microseconds by the clock as written; a time zone with changing clocks would reorder rows."""
+    time = F.col(order_time)
+    minutes = (F.unix_date(F.to_date(time)).cast("long") * 24 + F.hour(time)) * 60 + F.minute(time)
+    return minutes * 60_000_000 + (F.date_part(F.lit("SECOND"), time) * 1_000_000).cast("long")
 
 
 def hot_group_spans(df: DataFrame, group: str, order_time: str, min_rows: int, bucket_rows: int) -> DataFrame:

@@ -8,6 +8,7 @@ reports, so an interrupted run can be finished without rewriting anything.
 
 from __future__ import annotations
 
+import hashlib
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,13 +27,28 @@ def _hadoop_path(spark: SparkSession, path: str):
     return fs, hadoop_path
 
 
-def _is_done(spark: SparkSession, target: str, name: str) -> bool:
-    fs, marker = _hadoop_path(spark, f"{target.rstrip('/')}/{_DONE}/{name}")
+def input_version(spark: SparkSession, tables: StoreTables) -> str:
+    """A digest of the tables' plans and of the names, sizes and times of the files that they read."""
+    digest = hashlib.sha256()
+    for name, df in tables.items():
+        files = sorted(df.inputFiles())
+        digest.update(f"{name} {'' if files else df.semanticHash()}\n".encode())
+        for file in files:
+            fs, path = _hadoop_path(spark, file)
+            status = fs.getFileStatus(path)
+            digest.update(f"{file} {status.getLen()} {status.getModificationTime()}\n".encode())
+    return digest.hexdigest()
+
+
+def _is_done(spark: SparkSession, target: str, name: str, version: str) -> bool:
+    fs, marker = _hadoop_path(spark, f"{target.rstrip('/')}/{_DONE}/{name}/{version}")
     return bool(fs.exists(marker))
 
 
-def _mark_done(spark: SparkSession, target: str, name: str) -> None:
-    fs, marker = _hadoop_path(spark, f"{target.rstrip('/')}/{_DONE}/{name}")
+def _mark_done(spark: SparkSession, target: str, name: str, version: str) -> None:
+    """Replace the markers of earlier versions of the tables by that of this one."""
+    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("overwrite").text(f"{target.rstrip('/')}/{_DONE}/{name}")
+    fs, marker = _hadoop_path(spark, f"{target.rstrip('/')}/{_DONE}/{name}/{version}")
     fs.create(marker, True).close()
 
 
@@ -61,15 +77,17 @@ def publish_all_reports(
 ) -> DataFrame:
     """Write all 33 standard reports, resuming after a stop.
 
-    A report whose completion marker exists is kept as written; any other is
+    A report that was completed from the same tables is kept as written; any other is
     (re)written with ``overwrite``, which also clears what an interrupted
     attempt left, and is marked complete only afterwards.
     """
 
+    version = input_version(spark, tables)
+
     def publish_one(name: str) -> int:
-        if not _is_done(spark, target, name):
+        if not _is_done(spark, target, name, version):
             write_report(spark, tables, name, target)
-            _mark_done(spark, target, name)
+            _mark_done(spark, target, name, version)
         return spark.read.parquet(f"{target.rstrip('/')}/{name}").count()
 
     names = list(REPORTS)

@@ -29,15 +29,17 @@ from storelens.sources.schemas import TABLES
 _EPOCH = "batch_epoch"
 
 
-def read_stream(spark: SparkSession, source_dir: str, name: str, file_glob: str = "*.parquet") -> DataFrame:
-    """Stream the Parquet files of table ``name`` arriving in ``source_dir``."""
-    schema = TABLES[name][1]
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", 64)
-        .parquet(source_dir)
-    )
+def read_stream(spark: SparkSession, source: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream table ``name`` from ``source``, one Parquet file or a folder in which such files arrive.
+
+    ``files_per_batch`` bounds a micro-batch; by default it takes all files that have arrived.
+    """
+    reader = spark.readStream.schema(TABLES[name][1])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # Streams take a plain path for a folder; written as a pattern, it can name a single file, too.
+    folder, _, last = source.rstrip("/").rpartition("/")
+    return reader.parquet(f"{folder}/{{{last}}}")
 
 
 def upsert_log_writer(target: str):
@@ -65,10 +67,10 @@ def _run(query: StreamingQuery, once: bool) -> StreamingQuery:
 
 def ingest_pageviews(
     spark: SparkSession,
-    source_dir: str,
+    source: str,
     target: str,
     checkpoint: str,
-    file_glob: str = "*.parquet",
+    files_per_batch: int | None = None,
     once: bool = True,
 ) -> StreamingQuery:
     """Append arriving pageviews to a curated Parquet table, each distinct row once.
@@ -76,7 +78,7 @@ def ingest_pageviews(
     Rows without a pageview id or time are dropped. The file sink commits each
     batch through its own metadata log, so replays never duplicate rows.
     """
-    rows = read_stream(spark, source_dir, "website_pageviews", file_glob).where(
+    rows = read_stream(spark, source, "website_pageviews", files_per_batch).where(
         F.col("website_pageview_id").isNotNull() & F.col("created_at").isNotNull()
     )
     writer = (
@@ -110,11 +112,11 @@ DAILY_ORDER_KEYS = ("order_date",)
 
 
 def hourly_sessions(
-    spark: SparkSession, source_dir: str, target: str, checkpoint: str,
-    file_glob: str = "*.parquet", once: bool = True,
+    spark: SparkSession, source: str, target: str, checkpoint: str,
+    files_per_batch: int | None = None, once: bool = True,
 ) -> StreamingQuery:
     """Running distinct sessions per start date and hour; late rows count in their own hour."""
-    sessions = read_stream(spark, source_dir, "website_sessions", file_glob).where(
+    sessions = read_stream(spark, source, "website_sessions", files_per_batch).where(
         F.col("website_session_id").isNotNull()
     )
     created = F.col("created_at")
@@ -127,21 +129,21 @@ def hourly_sessions(
 
 
 def top_pages(
-    spark: SparkSession, source_dir: str, target: str, checkpoint: str,
-    file_glob: str = "*.parquet", once: bool = True,
+    spark: SparkSession, source: str, target: str, checkpoint: str,
+    files_per_batch: int | None = None, once: bool = True,
 ) -> StreamingQuery:
     """Running pageview counts per URL, every row counted as the batch report does."""
-    views = read_stream(spark, source_dir, "website_pageviews", file_glob)
+    views = read_stream(spark, source, "website_pageviews", files_per_batch)
     counts = views.groupBy("pageview_url").agg(F.count(F.lit(1)).alias("views"))
     return _running_aggregate(counts, TOP_PAGE_KEYS, target, checkpoint, once)
 
 
 def daily_orders(
-    spark: SparkSession, source_dir: str, target: str, checkpoint: str,
-    file_glob: str = "*.parquet", once: bool = True,
+    spark: SparkSession, source: str, target: str, checkpoint: str,
+    files_per_batch: int | None = None, once: bool = True,
 ) -> StreamingQuery:
     """Running distinct orders and their revenue per order date."""
-    orders = read_stream(spark, source_dir, "store_orders", file_glob).where(F.col("order_id").isNotNull())
+    orders = read_stream(spark, source, "store_orders", files_per_batch).where(F.col("order_id").isNotNull())
     totals = (
         orders.dropDuplicates(["order_id"])
         .groupBy(F.to_date("created_at").alias("order_date"))

@@ -1,8 +1,4 @@
-"""Shared fixtures: one local Spark session and the test table folders.
-
-``TEST_DATA_DIR`` names the folder holding the ``sf0.001``, ``sf0.01`` and
-``sf0.1`` table folders; it has no default.
-"""
+"""Shared fixtures: one local Spark session and a scratch folder."""
 
 from __future__ import annotations
 
@@ -14,10 +10,6 @@ import pytest
 from storelens.session import local_session
 
 
-def data_dir(*parts: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], *parts)
-
-
 @pytest.fixture(scope="session")
 def spark():
     checkpoints = tempfile.mkdtemp(prefix="storelens-tests-")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from decimal import Decimal
 
 import pytest
-from conftest import data_dir
+from table_folders import data_dir
 
 from storelens.plans import analysis, executive, investor, marketing, operations, website
 from storelens.plans.catalog import report

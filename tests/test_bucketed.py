@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from conftest import data_dir
+from table_folders import data_dir
 
 from storelens.plans import analysis, marketing
 from storelens.sources.bucketed import write_bucketed_tables

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 from datetime import datetime, timedelta
 
-from conftest import data_dir
+from table_folders import data_dir
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -83,3 +83,16 @@ def test_visit_gaps_same_with_split_visitors(spark):
     plain = visit_gaps(tables, hot_user_rows=10**12)
     split = visit_gaps(tables, hot_user_rows=20)
     assert sorted(map(tuple, plain.collect()), key=str) == sorted(map(tuple, split.collect()), key=str)
+
+
+def test_split_groups_when_clocks_go_forward(spark):
+    # Made-up visits every ten minutes around the hour that New York skips in March 2014.
+    start = datetime(2014, 3, 9, 0, 5)
+    df = spark.createDataFrame([(1, i, start + timedelta(minutes=10 * i)) for i in range(40)], "g bigint, id bigint, t timestamp_ntz")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        split = previous_in_group(df, "g", "t", "id", "t", "prev", hot_group_rows=10, bucket_rows=3)
+        assert rows(split) == rows(plain_lag(df))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

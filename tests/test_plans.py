@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import data_dir
+from table_folders import data_dir
 
 from storelens.plans.catalog import EXTRA_REPORTS, REPORTS, report
 from storelens.sources.tables import load_tables

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
+import shutil
 
 from golden import build
 
 from storelens.plans import publish
 from storelens.plans.catalog import DASHBOARDS, REPORTS, register_report_views, report
+from storelens.sources import schemas
+from storelens.sources.tables import load_tables
 
 
 def test_dashboard_tables_match_reports(spark, scratch):
@@ -36,8 +39,8 @@ def test_publish_all_resumes_without_rewriting(spark, scratch):
     before = _mtimes(scratch)
     # Simulate a stop: one report was never marked complete, and another was
     # left half-written with no marker.
-    os.remove(os.path.join(scratch, "_done", "top_pages"))
-    os.remove(os.path.join(scratch, "_done", "visit_gaps"))
+    for name in ("top_pages", "visit_gaps"):
+        shutil.rmtree(os.path.join(scratch, "_done", name))
     for f in os.listdir(os.path.join(scratch, "visit_gaps")):
         if f.endswith(".parquet"):
             os.remove(os.path.join(scratch, "visit_gaps", f))
@@ -56,3 +59,14 @@ def test_views_are_registered_and_readable(spark):
     assert spark.table("site_funnel").count() == 1
     assert spark.sql("SELECT total_sessions FROM site_funnel").first()[0] == 7
     assert dict(register_report_views(spark, tables).collect()) == first
+
+
+def test_replaced_tables_are_published_anew(spark, scratch):
+    folder, target = os.path.join(scratch, "tables"), os.path.join(scratch, "reports")
+    for name, df in build(spark).items():
+        df.write.parquet(os.path.join(folder, f"{schemas.TABLES[name][0]}.parquet"))
+    first = dict(publish.publish_all_reports(spark, load_tables(spark, folder), target).collect())
+    sessions = build(spark).website_sessions.limit(1)
+    sessions.write.mode("overwrite").parquet(os.path.join(folder, "website_sessions.parquet"))
+    second = dict(publish.publish_all_reports(spark, load_tables(spark, folder), target).collect())
+    assert second["visit_gaps"] == 1 < first["visit_gaps"]

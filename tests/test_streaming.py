@@ -11,8 +11,9 @@ import os
 import shutil
 
 import pytest
-from conftest import data_dir
+from table_folders import data_dir
 
+from storelens import jobs as store_jobs
 from storelens.plans import operations, website
 from storelens.sources import schemas
 from storelens.sources.tables import StoreTables
@@ -97,3 +98,17 @@ def test_replayed_batch_replaces_its_own_output(spark, scratch, name):
     writer(spark.createDataFrame([("/a", 5)], "pageview_url string, views bigint"), 1)
     got = dict(jobs.read_upsert_log(spark, os.path.join(scratch, "log"), ["pageview_url"]).collect())
     assert got == {"/a": 5, "/b": 2}
+
+
+@pytest.mark.parametrize("parts", [0, 3])
+def test_jobs_read_a_file_and_a_folder_of_part_files(spark, scratch, parts):
+    source = data_dir("sf0.001", "website_pageviews.parquet")
+    tables = os.path.join(scratch, "tables")
+    os.makedirs(tables)
+    if parts:
+        spark.read.parquet(source).repartition(parts).write.parquet(os.path.join(tables, "website_pageviews.parquet"))
+    else:
+        shutil.copy(source, tables)
+    views = spark.read.schema(schemas.TABLES["website_pageviews"][1]).parquet(source)
+    assert store_jobs.stream_ingest_pageviews(spark, tables).count() == views.distinct().count()
+    assert as_set(store_jobs.stream_top_pages(spark, tables)) == as_set(website.top_pages(bundle_with(spark, website_pageviews=views)))
