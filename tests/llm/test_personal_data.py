@@ -21,7 +21,7 @@ TEXTS = {
     "": [],
     None: [],
     "1 " * 40_000: [],
-    "a.b@" * 5_000: [],
+    "a.b@" * 5_000: [("email", 8 * k, 8 * k + 7) for k in range(2_500)],
 }
 
 
