@@ -79,7 +79,7 @@ def replaced(text: Column, pattern: str, instead: Callable[[Column], Column]) ->
     """``text`` with every match of ``pattern`` replaced by ``instead(match)``."""
 
     def joined_up(found: Column) -> Column:
-        pieces = F.zip_with(F.split(text, pattern, -1), found, lambda gap, value: F.concat(gap, F.coalesce(instead(value), F.lit(""))))
+        pieces = F.zip_with(F.split(text, pattern, -1), found, lambda gap, value: F.concat(gap, F.when(value.isNotNull(), instead(value)).otherwise("")))
         return F.when(F.size(found) > 0, F.array_join(pieces, "")).otherwise(text)
 
     return once(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), joined_up)
