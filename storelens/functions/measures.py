@@ -10,6 +10,8 @@ Each report uses the rule its definition names.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -52,6 +54,18 @@ def ratio(numerator: Column | str, denominator: Column | str, scale: int) -> Col
     return F.round(quotient, scale).cast(f"decimal(38,{scale})")
 
 
+def exact_ratio(numerator: Column | str, denominator: Column | str, scale: int) -> Column:
+    """As :func:`ratio`, for products of counts, which can have up to 38 digits.
+
+    The numerator has at most ``scale`` decimal places, the denominator none and
+    is not negative. The quotient is rounded in whole numbers, so only once.
+    """
+    n, d = _col(numerator), _col(denominator).cast("decimal(38,0)")
+    twice = (F.abs(n) * F.lit(2 * 10**scale)).cast("decimal(38,0)")
+    units = F.when(d != 0, F.call_function("div", twice + d, d * 2))
+    return (F.when(n < 0, -units).otherwise(units) * F.lit(Decimal(1).scaleb(-scale))).cast(f"decimal(38,{scale})")
+
+
 def percent_text(numerator: Column | str, denominator: Column | str) -> Column:
     """``100 * numerator / denominator`` to two places followed by ``%``.
 

@@ -15,9 +15,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storelens.plans import analysis, catalog, executive, finance, investor, marketing, operations, publish, website
+from storelens.plans import analysis, catalog, executive, finance, investor, marketing, operations, products, publish, visitors, website
 from storelens.session import work_dir
 from storelens.sources import bucketed, cleaning
+from storelens.sources.schemas import STOCK_LEVELS
 from storelens.sources.tables import load_tables
 from storelens.streaming import jobs as streams
 
@@ -266,6 +267,42 @@ def product_refund_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis.product_refund_reasons(load_tables(spark, tables_dir))
 
 
+def visitor_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visitors.visitor_cohorts(load_tables(spark, tables_dir))
+
+
+def channel_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visitors.channel_attribution(load_tables(spark, tables_dir))
+
+
+def test_gains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visitors.test_gains(load_tables(spark, tables_dir))
+
+
+def page_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visitors.page_flow(load_tables(spark, tables_dir))
+
+
+def order_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visitors.order_likelihood(load_tables(spark, tables_dir))
+
+
+def product_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return products.product_pairs(load_tables(spark, tables_dir))
+
+
+def _stock_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.schema(STOCK_LEVELS).parquet(f"{tables_dir}/stock_levels.parquet")
+
+
+def inventory_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return products.inventory_plan(load_tables(spark, tables_dir), _stock_levels(spark, tables_dir))
+
+
+def stock_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return products.stock_turnover(load_tables(spark, tables_dir), _stock_levels(spark, tables_dir))
+
+
 # Cleaning and loading.
 def ingest_store_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.ingest_store_tables(spark, tables_dir, _output_dir(spark, tables_dir, "curated"))

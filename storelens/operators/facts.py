@@ -77,6 +77,21 @@ def orders_per_session(orders: DataFrame) -> DataFrame:
     )
 
 
+def orders_once_per_session(orders: DataFrame) -> DataFrame:
+    """Per session: distinct orders and the revenue of those orders, each once."""
+    return per_key_with_distinct(
+        orders,
+        SID,
+        "order_id",
+        [F.max("price_usd").alias("price_usd")],
+        [
+            F.count("order_id").alias("orders"),
+            F.sum("price_usd").alias("revenue"),
+            F.count("price_usd").alias("priced_orders"),
+        ],
+    )
+
+
 def session_orders(sessions: DataFrame, orders: DataFrame, *attrs: Column | str) -> DataFrame:
     """One row per distinct session with its order aggregates (left join).
 

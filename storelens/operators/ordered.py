@@ -32,6 +32,15 @@ def _micros(order_time: str) -> Column:
     return minutes * 60_000_000 + (F.date_part(F.lit("SECOND"), time) * 1_000_000).cast("long")
 
 
+def hour_slice(order_time: str) -> Column:
+    """The hour of a time, as a number by the clock as written.
+
+    Running totals over a group come from totals per hour and from the rows of
+    one hour, so that no task holds more of a group than one hour.
+    """
+    return F.unix_date(F.to_date(order_time)).cast("long") * 24 + F.hour(order_time)
+
+
 def hot_group_spans(df: DataFrame, group: str, order_time: str, min_rows: int, bucket_rows: int) -> DataFrame:
     """Hot groups with the start and width, in microseconds, of their time buckets.
 

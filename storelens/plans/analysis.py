@@ -18,21 +18,6 @@ from storelens.sources.tables import StoreTables
 SID = facts.SID
 
 
-def _orders_once_per_session(orders: DataFrame) -> DataFrame:
-    """Per session: distinct orders and the revenue of those orders, each once."""
-    return facts.per_key_with_distinct(
-        orders,
-        SID,
-        "order_id",
-        [F.max("price_usd").alias("price_usd")],
-        [
-            F.count("order_id").alias("orders"),
-            F.sum("price_usd").alias("revenue"),
-            F.count("price_usd").alias("priced_orders"),
-        ],
-    )
-
-
 def session_facts(t: StoreTables) -> DataFrame:
     """One row per distinct session with its channel, pages, bounce, orders and revenue.
 
@@ -46,7 +31,7 @@ def session_facts(t: StoreTables) -> DataFrame:
         .distinct()
     )
     pages = facts.pageviews_per_session(t.website_pageviews).select(SID, "distinct_pageviews", "entry_page")
-    orders = _orders_once_per_session(t.store_orders)
+    orders = facts.orders_once_per_session(t.store_orders)
     pageviews = F.coalesce(F.col("distinct_pageviews"), F.lit(0))
     return (
         base.join(pages, SID, "left")
@@ -73,7 +58,7 @@ def user_visit_summary(t: StoreTables) -> DataFrame:
         .select(SID, "user_id", "created_at")
         .distinct()
     )
-    per_session = sessions.join(_orders_once_per_session(t.store_orders), SID, "left")
+    per_session = sessions.join(facts.orders_once_per_session(t.store_orders), SID, "left")
     # Partial aggregation per task keeps a shared account from landing in one task.
     return per_session.groupBy("user_id").agg(
         F.count(SID).alias("sessions"),
@@ -373,7 +358,7 @@ def landing_page_conversion(t: StoreTables) -> DataFrame:
     """
     pages = facts.pageviews_per_session(t.website_pageviews).select(SID, "entry_page")
     sessions = facts.session_copies(t.website_sessions).join(pages, SID)
-    per_session = sessions.join(_orders_once_per_session(t.store_orders), SID, "left")
+    per_session = sessions.join(facts.orders_once_per_session(t.store_orders), SID, "left")
     grouped = per_session.groupBy("entry_page").agg(
         F.count(SID).alias("sessions"),
         F.count_if(F.col("orders") > 0).alias("ordering_sessions"),
@@ -426,7 +411,7 @@ def channel_monthly_trend(t: StoreTables) -> DataFrame:
         )
         .distinct()
     )
-    per_session = sessions.join(_orders_once_per_session(t.store_orders), SID, "left")
+    per_session = sessions.join(facts.orders_once_per_session(t.store_orders), SID, "left")
     return (
         per_session.groupBy("year", "month", "channel")
         .agg(

@@ -80,6 +80,16 @@ USER_SEGMENTS = _schema(
     ("assigned_at", T.TimestampNTZType()),
 )
 
+# Counts per warehouse, kept beside the seven store tables.
+STOCK_LEVELS = _schema(
+    ("stock_level_id", T.LongType()),
+    ("created_at", T.TimestampNTZType()),
+    ("warehouse_id", T.LongType()),
+    ("product_id", T.LongType()),
+    ("units_on_hand", T.IntegerType()),
+    ("units_received", T.IntegerType()),
+)
+
 # Logical table name -> (file stem, schema, time column). The orders extract is
 # stored as ``store_orders`` because a shared warehouse already owns ``orders``.
 TABLES: dict[str, tuple[str, T.StructType, str]] = {
