@@ -12,10 +12,11 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storelens.plans import analysis, catalog, executive, finance, investor, marketing, operations, products, publish, visitors, website
+from storelens.plans import analysis, catalog, daily, executive, finance, investor, marketing, operations, products, publish, visitors, website
 from storelens.session import work_dir
 from storelens.sources import bucketed, cleaning
 from storelens.sources.schemas import STOCK_LEVELS
@@ -351,6 +352,11 @@ def publish_all_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish.publish_all_reports(spark, load_tables(spark, tables_dir), target)
 
 
+def refresh_daily_kpis(spark: SparkSession, tables_dir: str, first: date = date.min, last: date = date.max) -> DataFrame:
+    target = _output_dir(spark, tables_dir, "daily_kpis")
+    return daily.refresh_daily_kpis(spark, load_tables(spark, tables_dir), target, first, last)
+
+
 def _publish_dashboard(spark: SparkSession, tables_dir: str, dashboard: str) -> DataFrame:
     target = _output_dir(spark, tables_dir, f"dashboards/{dashboard}")
     return publish.publish_dashboard(spark, load_tables(spark, tables_dir), dashboard, target)

@@ -20,11 +20,11 @@ from storelens.sources.tables import StoreTables
 _DONE = "_done"
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs, hadoop_path
+    named = jvm.org.apache.hadoop.fs.Path(path)
+    fs = named.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs, named
 
 
 def input_version(spark: SparkSession, tables: StoreTables) -> str:
@@ -34,21 +34,21 @@ def input_version(spark: SparkSession, tables: StoreTables) -> str:
         files = sorted(df.inputFiles())
         digest.update(f"{name} {'' if files else df.semanticHash()}\n".encode())
         for file in files:
-            fs, path = _hadoop_path(spark, file)
+            fs, path = hadoop_path(spark, file)
             status = fs.getFileStatus(path)
             digest.update(f"{file} {status.getLen()} {status.getModificationTime()}\n".encode())
     return digest.hexdigest()
 
 
 def _is_done(spark: SparkSession, target: str, name: str, version: str) -> bool:
-    fs, marker = _hadoop_path(spark, f"{target.rstrip('/')}/{_DONE}/{name}/{version}")
+    fs, marker = hadoop_path(spark, f"{target.rstrip('/')}/{_DONE}/{name}/{version}")
     return bool(fs.exists(marker))
 
 
 def _mark_done(spark: SparkSession, target: str, name: str, version: str) -> None:
     """Replace the markers of earlier versions of the tables by that of this one."""
     spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("overwrite").text(f"{target.rstrip('/')}/{_DONE}/{name}")
-    fs, marker = _hadoop_path(spark, f"{target.rstrip('/')}/{_DONE}/{name}/{version}")
+    fs, marker = hadoop_path(spark, f"{target.rstrip('/')}/{_DONE}/{name}/{version}")
     fs.create(marker, True).close()
 
 
