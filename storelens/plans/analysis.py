@@ -312,9 +312,8 @@ def distinct_estimate(column: str, lg_k: int = 14):
 def approx_sessions_by_month(t: StoreTables, lg_k: int = 14) -> DataFrame:
     """Estimated distinct sessions and orders per year and month of the session start.
 
-    Orders are first folded into one small sketch per session, so the join
-    meets one row per session; the month's order sketch is the union of its
-    sessions' sketches.
+    Order ids are joined to their session's month, which then has one sketch of
+    sessions and one of orders.
     """
     created = F.col("created_at")
     sessions = t.website_sessions.select(
@@ -323,17 +322,13 @@ def approx_sessions_by_month(t: StoreTables, lg_k: int = 14) -> DataFrame:
         F.month(created).alias("month_number"),
         M.month_name(created).alias("month_name"),
     ).distinct()
-    order_sketches = (
-        t.store_orders.where(F.col(SID).isNotNull())
-        .groupBy(SID)
-        .agg(F.hll_sketch_agg("order_id", lg_k).alias("orders_sketch"))
-    )
+    orders = t.store_orders.where(F.col(SID).isNotNull()).select(SID, "order_id").distinct()
     return (
-        sessions.join(order_sketches, SID, "left")
+        sessions.join(orders, SID, "left")
         .groupBy("year", "month_number", "month_name")
         .agg(
             distinct_estimate(SID, lg_k).alias("total_sessions"),
-            F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("orders_sketch")), F.lit(0)).alias("total_orders"),
+            F.coalesce(distinct_estimate("order_id", lg_k), F.lit(0)).alias("total_orders"),
         )
         .orderBy("year", "month_number")
     )
