@@ -9,14 +9,14 @@ built from Spark's own functions; texts are read once and never shuffled.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Which words of a window count; the two ignore different places.
-MASKS = ("1101100111", "1110011011")
-SPAN = 10
-#: Texts are hashed at every second word, items at every word, so an unchanged stretch of 11 words always meets.
-STEP = 2
+#: Which words of a window count. Wherever two of 13 words are changed, a window among the 13 has both at places that one of these ignores.
+MASKS = ("1110100101", "1001110011")
+COVERED_WORDS, COVERED_CHANGES = 13, 2
 #: Most item windows that are broadcast, about 200 bytes each; beyond it both sides are shuffled by hash.
 BROADCAST_WINDOWS = 500_000
 
@@ -26,40 +26,52 @@ def words_of(text: Column) -> Column:
     return F.split(F.lower(F.coalesce(text.cast("string"), F.lit(""))), r"[^\p{L}\p{N}]+")
 
 
-def windows(words: Column, step: int) -> Column:
-    """``at`` (from 0) and ``hash`` of the windows that begin at every ``step``-th word, once for each mask."""
+def masks_for(passage_words: int, changes: int) -> tuple[str, ...]:
+    """Masks of one length that find every passage with up to ``changes`` changed words.
+
+    Beyond what ``MASKS`` cover, the longest run of words that must be left between the changes is hashed.
+    """
+    if passage_words >= COVERED_WORDS and changes <= COVERED_CHANGES:
+        return MASKS
+    return ("1" * max(1, math.ceil((passage_words - changes) / (changes + 1))),)
+
+
+def windows(words: Column, masks: tuple[str, ...]) -> Column:
+    """``at`` (from 0) and ``hash`` of the windows that begin at every word, once for each mask."""
+    span = len(masks[0])
 
     def hashed(at: Column) -> Column:
         picked = lambda mask: [F.get(words, at + k) for k, bit in enumerate(mask) if bit == "1"]
-        return F.array(*(F.struct(at.alias("at"), F.xxhash64(F.lit(m), *picked(mask)).alias("hash")) for m, mask in enumerate(MASKS)))
+        return F.array(*(F.struct(at.alias("at"), F.xxhash64(F.lit(m), *picked(mask)).alias("hash")) for m, mask in enumerate(masks)))
 
-    starts = F.sequence(F.lit(0), F.size(words) - SPAN, F.lit(step))
-    return F.when(F.size(words) >= SPAN, F.flatten(F.transform(starts, hashed)))
+    starts = F.sequence(F.lit(0), F.size(words) - span)
+    return F.when(F.size(words) >= span, F.flatten(F.transform(starts, hashed)))
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, passage_words: int = 13, similarity: float = 0.8) -> DataFrame:
     """The ``doc_id`` and ``item_id`` of texts that hold a passage of a test item, each pair once.
 
     A passage is a stretch of ``passage_words`` words, aligned word by word, of
-    which at least ``similarity`` are equal. An unchanged one is always found; a
-    changed one if a window in it has its changes at places that a mask ignores.
+    which at least ``similarity`` are equal. Every one is found, wherever its
+    changed words are.
     ``matched_words`` tells how many words around the best hit are equal. Null,
     empty and shorter texts or items match nothing; items with equal words count
     as one, under the smallest ``item_id``. Rows with equal ``doc_id`` count as one text.
     """
     around = passage_words - 1
+    masks = masks_for(passage_words, passage_words - math.ceil(similarity * passage_words))
     items = benchmark.select("item_id", words_of(F.col("text")).alias("item_words"))
     items = items.groupBy("item_words").agg(F.min("item_id").alias("item_id"))
-    items = items.select("item_id", "item_words", F.explode(windows(F.col("item_words"), 1)).alias("w"))
+    items = items.select("item_id", "item_words", F.explode(windows(F.col("item_words"), masks)).alias("w"))
     first = F.greatest(F.lit(0), F.col("w.at") - around)
     items = items.select(
         "item_id", F.col("w.hash").alias("hash"), (F.col("w.at") - first).alias("lead"),
-        F.slice("item_words", first + 1, F.lit(SPAN + 2 * around)).alias("near_item"),
+        F.slice("item_words", first + 1, F.lit(len(masks[0]) + 2 * around)).alias("near_item"),
     )
     if items.count() <= BROADCAST_WINDOWS:
         items = F.broadcast(items)
     texts = docs.select("doc_id", words_of(F.col("text")).alias("words"))
-    texts = texts.select("doc_id", "words", F.explode(windows(F.col("words"), STEP)).alias("w"))
+    texts = texts.select("doc_id", "words", F.explode(windows(F.col("words"), masks)).alias("w"))
     hits = texts.select("doc_id", "words", F.col("w.at").alias("at"), F.col("w.hash").alias("hash")).join(items, "hash")
     # A text that begins within the item lacks its first words: both sides then start later.
     late = F.greatest(F.lit(0), F.col("lead") - F.col("at"))

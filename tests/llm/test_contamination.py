@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from storelens.llm.contamination import find_contamination
 
 
@@ -18,3 +20,24 @@ def test_passages_are_found_and_clean_texts_left_alone(spark):
     found = {(r.doc_id, r.item_id) for r in find_contamination(docs, items).collect()}
     assert found == {(k, 7) for k in (1, 2, 3, 4, 11)}
     assert find_contamination(docs, items.limit(0)).count() == find_contamination(docs.limit(0), items).count() == 0
+
+
+def test_passages_with_any_two_changed_words_are_found(spark):
+    item = [f"w{k}" for k in range(13)]
+    texts = []
+    for changed in combinations(range(13), 2):
+        passage = " ".join("other" if k in changed else w for k, w in enumerate(item))
+        texts += [f"{'before ' * lead}{passage}{' after' * trail}" for lead in (0, 1, 20, 21) for trail in (0, 5)]
+    texts.append(" ".join("other" if k in (2, 6, 9) else w for k, w in enumerate(item)))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    assert {r.doc_id for r in find_contamination(docs, items).collect()} == set(range(len(texts) - 1))
+
+
+def test_every_changed_passage_is_found_at_other_lengths_and_shares(spark):
+    for length, similarity, changes in ((8, 0.7, 2), (15, 0.8, 3)):
+        item = [f"w{k}" for k in range(length)]
+        texts = [" ".join("other" if k in changed else w for k, w in enumerate(item)) for changed in combinations(range(length), changes)]
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        items = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+        assert find_contamination(docs, items, length, similarity).count() == len(texts)
