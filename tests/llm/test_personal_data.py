@@ -16,6 +16,11 @@ TEXTS = {
     "+1234567": [],
     "IBAN DE89 3702 0044 0532 0130 00": [],
     "IBAN GB82 WEST 1234 5698 7654 32": [("iban", 5, 32)],
+    "IBAN DE89370400440532013000 Thanks": [("iban", 5, 27)],
+    "IBAN DE89 3702 0044 0532 0130 00 Thanks": [],
+    "IBAN DE89 3704 0044 0532 0130 00 BIC: none": [("iban", 5, 32)],
+    "IBAN GB82WEST12345698765432 2 times": [("iban", 5, 27)],
+    "IBAN NO93 8601 1117 947 A1, MT84 MALT 0110 0001 2345 MTLC AST0 01S B": [("iban", 5, 23), ("iban", 28, 66)],
     "ssn 123-45-6789": [("national_id", 4, 15)],
     "part 123-45-6789": [],
     "": [],
