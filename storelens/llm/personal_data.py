@@ -7,7 +7,7 @@ the search linear and free of recursion on very long runs of digits or letters.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -112,25 +112,21 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
 
 
 def redact(text: Column, threshold: float = 0.5) -> Column:
-    """``text`` with all personal data replaced by the name of its kind, as in ``[EMAIL]``; null stays null.
+    """``text`` with all that :func:`find_personal_data` reports replaced by the name of its kind, as in ``[EMAIL]``; null stays null.
 
-    Kinds that can hold another one go first. National identity numbers are
-    replaced where a context word precedes them.
+    Where spans overlap, the one that begins first gives the name. A mask can lay
+    bare what its surroundings hid, such as a card number right after a bank
+    account; kinds that need no context are therefore masked once more.
     """
-    for kind in ("email", "iban", "card", "phone", "ip", "national_id"):
-        text = once(text, _hiding(kind, threshold))
-    return text
-
-
-def _hiding(kind: str, threshold: float) -> Callable[[Column], Column]:
-    pattern = PATTERNS[kind]
-    if SCORES[kind] < threshold:
-        pattern = rf"(?i)(?<=\b(?:{CONTEXT[kind]})[^0-9]{{0,30}}){pattern}"
-    mask = lambda value: F.when(confirmed(kind, value), F.lit(f"[{kind.upper()}]")).otherwise(value)
-    hidden = lambda text: replaced(text, pattern, mask)
-    if kind not in NEEDS:
-        return hidden
-    return lambda text: F.when(F.contains(text, F.lit(NEEDS[kind])), hidden(text)).otherwise(text)
+    plain = [kind for kind in PATTERNS if kind in BASE or SCORES[kind] >= threshold]
+
+    def hidden(value: Column, kinds: Iterable[str], then: Callable[[Column], Column]) -> Column:
+        by_start = lambda s: F.struct(s["start"].alias("start"), (-s["end"]).alias("longest"), s["end"].alias("end"), s["kind"].alias("kind"))
+        spans = F.array_sort(F.transform(F.concat(*(spans_of(value, kind, threshold) for kind in kinds)), by_start))
+        mask = lambda s: F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]"))
+        return once(spans, lambda found: F.when(F.size(found) > 0, once(replaced(value, found, mask), then)).otherwise(value))
+
+    return once(text, lambda whole: hidden(whole, PATTERNS, lambda rest: hidden(rest, plain, lambda masked: masked)))
 
 
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -75,11 +75,29 @@ def joined(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def replaced(text: Column, pattern: str, instead: Callable[[Column], Column]) -> Column:
-    """``text`` with every match of ``pattern`` replaced by ``instead(match)``."""
+def replaced(text: Column, spans: Column, instead: Callable[[Column], Column]) -> Column:
+    """``text`` with every stretch that ``spans`` cover replaced by ``instead(span)`` of its first span.
 
-    def joined_up(found: Column) -> Column:
-        pieces = F.zip_with(F.split(text, pattern, -1), found, lambda gap, value: F.concat(gap, F.when(value.isNotNull(), instead(value)).otherwise("")))
-        return F.when(F.size(found) > 0, F.array_join(pieces, "")).otherwise(text)
-
-    return once(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), joined_up)
+    Spans come by ``start`` and may overlap. They are handled in blocks, each on its own part of the text.
+    """
+    part = lambda value, start, end: F.substr(value, start + 1, end - start)
+    reach = lambda some: F.coalesce(F.array_max(F.transform(some, lambda s: s["end"])), F.lit(0))
+
+    def of_block(first: Column) -> Column:
+        def cut(bounds: Column) -> Column:
+            def add(done: Column, s: Column) -> Column:
+                gap = F.concat(part(bounds["text"], done["end"] - bounds["start"], s["start"] - bounds["start"]), instead(s))
+                return F.struct(
+                    F.greatest(done["end"], s["end"]).alias("end"),
+                    F.when(s["start"] >= done["end"], F.concat(done["text"], gap)).otherwise(done["text"]).alias("text"),
+                )
+
+            begin = F.struct(bounds["start"].alias("end"), F.lit("").alias("text"))
+            return F.aggregate(F.slice(spans, first, BLOCK), begin, add, lambda done: done["text"])
+
+        start = reach(F.slice(spans, 1, first - 1))
+        end = F.greatest(start, reach(F.slice(spans, first, BLOCK)))
+        return once(F.struct(start.alias("start"), part(text, start, end).alias("text")), cut)
+
+    blocks = F.transform(F.sequence(F.lit(1), F.size(spans), F.lit(BLOCK)), of_block)
+    return F.when(F.size(spans) > 0, F.concat(F.array_join(blocks, ""), F.substr(text, reach(spans) + 1))).otherwise(text)

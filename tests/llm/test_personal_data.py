@@ -43,3 +43,17 @@ def test_spans_and_masks(spark):
     assert kept[0] == "write to [EMAIL]." and kept[texts.index("part 123-45-6789")] == "part 123-45-6789"
     assert kept[texts.index(None)] is None
     assert find_personal_data(docs.limit(0)).count() == 0
+
+
+def test_masks_cover_what_is_found(spark):
+    many = " ".join(f"a{k}@b.co é" for k in range(600))
+    texts = {
+        "SSN (form 12): 123-45-6789": "SSN (form 12): [NATIONAL_ID]",
+        "passport@x.org 123-45-6789, part 123-45-6780": "[EMAIL] [NATIONAL_ID], part 123-45-6780",
+        "ssn 123-45-6789@x.org!": "ssn [EMAIL]!",
+        "🙂 DE89370400440532013000 4111111111111111.": "🙂 [IBAN] [CARD].",
+        f"{many} end": " ".join(["[EMAIL] é"] * 600) + " end",
+    }
+    docs = spark.createDataFrame([(text,) for text in texts], "text string")
+    masked = docs.select("text", redact(F.col("text")).alias("masked")).collect()
+    assert {r.text: r.masked for r in masked} == texts
