@@ -4,7 +4,7 @@ A mask picks some of the words in a window and ignores the others, so a window
 still hashes alike after a substitution at an ignored place. Windows of test
 items and of texts with equal hashes are laid side by side, and a stretch of
 words around the hit must agree up to a share of substitutions. Everything is
-built from Spark's own functions; texts are read once and never shuffled.
+built from Spark's own functions; texts are read once and never shuffled whole.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 #: Which words of a window count. Wherever two of 13 words are changed, a window among the 13 has both at places that one of these ignores.
 MASKS = ("1110100101", "1001110011")
 COVERED_WORDS, COVERED_CHANGES = 13, 2
-#: Most item windows that are broadcast, about 200 bytes each; beyond it both sides are shuffled by hash.
+#: Most item windows that are broadcast, about 200 bytes each; beyond it both sides are shuffled by hash, texts as the words around each window.
 BROADCAST_WINDOWS = 500_000
 
 
@@ -48,6 +48,13 @@ def windows(words: Column, masks: tuple[str, ...]) -> Column:
     return F.when(F.size(words) >= span, F.flatten(F.transform(starts, hashed)))
 
 
+def only_near(texts: DataFrame, before: int, after: int) -> DataFrame:
+    """``texts`` with ``words`` cut to those from ``before`` words ahead of ``at`` to ``after`` words behind it, and ``at`` counted from there."""
+    lead = F.least(F.col("at"), F.lit(before))
+    near = F.slice("words", F.col("at") - lead + 1, lead + after)
+    return texts.select("doc_id", near.alias("words"), lead.alias("at"), "hash")
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame, passage_words: int = 13, similarity: float = 0.8) -> DataFrame:
     """The ``doc_id`` and ``item_id`` of texts that hold a passage of a test item, each pair once.
 
@@ -68,11 +75,14 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, passage_words: int
         "item_id", F.col("w.hash").alias("hash"), (F.col("w.at") - first).alias("lead"),
         F.slice("item_words", first + 1, F.lit(len(masks[0]) + 2 * around)).alias("near_item"),
     )
-    if items.count() <= BROADCAST_WINDOWS:
-        items = F.broadcast(items)
     texts = docs.select("doc_id", words_of(F.col("text")).alias("words"))
     texts = texts.select("doc_id", "words", F.explode(windows(F.col("words"), masks)).alias("w"))
-    hits = texts.select("doc_id", "words", F.col("w.at").alias("at"), F.col("w.hash").alias("hash")).join(items, "hash")
+    texts = texts.select("doc_id", "words", F.col("w.at").alias("at"), F.col("w.hash").alias("hash"))
+    if items.count() <= BROADCAST_WINDOWS:
+        items = F.broadcast(items)
+    else:
+        texts = only_near(texts, around, len(masks[0]) + 2 * around)
+    hits = texts.join(items, "hash")
     # A text that begins within the item lacks its first words: both sides then start later.
     late = F.greatest(F.lit(0), F.col("lead") - F.col("at"))
     hits = hits.select(

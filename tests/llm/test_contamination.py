@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from itertools import combinations
 
+from pyspark.sql import functions as F
+
+from storelens.llm import contamination
 from storelens.llm.contamination import find_contamination
 
 
@@ -41,3 +44,24 @@ def test_every_changed_passage_is_found_at_other_lengths_and_shares(spark):
         docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
         items = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
         assert find_contamination(docs, items, length, similarity).count() == len(texts)
+
+
+def test_large_benchmarks_shuffle_only_words_near_a_window(spark, monkeypatch):
+    item = [f"w{k}" for k in range(40)]
+    noise = [f"n{k}" for k in range(20_000)]
+    texts = [noise + item, item + noise, noise[:5] + item[9:30], item[3:16], noise]
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    expected = sorted(find_contamination(docs, items).collect())
+    widths = []
+    join = type(docs).join
+
+    def measured(left, right, *how):
+        if "words" in left.columns:
+            widths.append(left.select(F.max(F.size("words"))).first()[0])
+        return join(left, right, *how)
+
+    monkeypatch.setattr(contamination, "BROADCAST_WINDOWS", 0)
+    monkeypatch.setattr(type(docs), "join", measured)
+    assert sorted(find_contamination(docs, items).collect()) == expected and len(expected) == 4
+    assert widths and max(widths) < 100
