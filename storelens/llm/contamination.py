@@ -62,17 +62,19 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, passage_words: int
     which at least ``similarity`` are equal. Every one is found, wherever its
     changed words are.
     ``matched_words`` tells how many words around the best hit are equal. Null,
-    empty and shorter texts or items match nothing; items with equal words count
-    as one, under the smallest ``item_id``. Rows with equal ``doc_id`` count as one text.
+    empty and shorter texts or items match nothing; of items with equal words each
+    is reported. Rows with equal ``doc_id`` count as one text.
     """
     around = passage_words - 1
     masks = masks_for(passage_words, passage_words - math.ceil(similarity * passage_words))
     items = benchmark.select("item_id", words_of(F.col("text")).alias("item_words"))
-    items = items.groupBy("item_words").agg(F.min("item_id").alias("item_id"))
-    items = items.select("item_id", "item_words", F.explode(windows(F.col("item_words"), masks)).alias("w"))
+    items = items.select("item_id", "item_words", F.unhex(F.sha1(F.array_join("item_words", " "))).alias("wording"))
+    names = items.select("item_id", "wording").distinct()
+    items = items.dropDuplicates(["wording"])  # items with equal words are searched once
+    items = items.select("wording", "item_words", F.explode(windows(F.col("item_words"), masks)).alias("w"))
     first = F.greatest(F.lit(0), F.col("w.at") - around)
     items = items.select(
-        "item_id", F.col("w.hash").alias("hash"), (F.col("w.at") - first).alias("lead"),
+        "wording", F.col("w.hash").alias("hash"), (F.col("w.at") - first).alias("lead"),
         F.slice("item_words", first + 1, F.lit(len(masks[0]) + 2 * around)).alias("near_item"),
     )
     texts = docs.select("doc_id", words_of(F.col("text")).alias("words"))
@@ -86,18 +88,19 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, passage_words: int
     # A text that begins within the item lacks its first words: both sides then start later.
     late = F.greatest(F.lit(0), F.col("lead") - F.col("at"))
     hits = hits.select(
-        "doc_id", "item_id",
+        "doc_id", "wording",
         F.slice("near_item", late + 1, F.size("near_item")).alias("near_item"),
         F.slice("words", F.col("at") - F.col("lead") + late + 1, F.size("near_item") - late).alias("near_text"),
     )
     equal = F.zip_with("near_item", "near_text", lambda a, b: F.when(a == b, 1).otherwise(0))
-    hits = hits.select("doc_id", "item_id", equal.alias("equal"))
+    hits = hits.select("doc_id", "wording", equal.alias("equal"))
     total = lambda flags: F.aggregate(flags, F.lit(0), lambda n, x: n + x)
     starts = F.sequence(F.lit(1), F.size("equal") - around)
     best = F.array_max(F.transform(starts, lambda s: total(F.slice("equal", s, passage_words))))
-    hits = hits.select("doc_id", "item_id", total(F.col("equal")).alias("n"), F.when(F.size("equal") > around, best).alias("best"))
+    hits = hits.select("doc_id", "wording", total(F.col("equal")).alias("n"), F.when(F.size("equal") > around, best).alias("best"))
     passed = hits.where(F.col("best") >= similarity * passage_words)
-    return passed.groupBy("doc_id", "item_id").agg(F.max("n").alias("matched_words"))
+    found = passed.groupBy("doc_id", "wording").agg(F.max("n").alias("n")).join(names, "wording")
+    return found.groupBy("doc_id", "item_id").agg(F.max("n").alias("matched_words"))
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

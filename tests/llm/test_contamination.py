@@ -21,7 +21,7 @@ def test_passages_are_found_and_clean_texts_left_alone(spark):
     docs = spark.createDataFrame([(k, t, 1) for k, t in texts.items()] + [(1, texts[1], 1)], "doc_id long, text string, item_id int")
     items = spark.createDataFrame([(7, " ".join(item)), (8, " ".join(item)), (9, None), (10, "too short")], "item_id long, text string")
     found = {(r.doc_id, r.item_id) for r in find_contamination(docs, items).collect()}
-    assert found == {(k, 7) for k in (1, 2, 3, 4, 11)}
+    assert found == {(k, item_id) for k in (1, 2, 3, 4, 11) for item_id in (7, 8)}
     assert find_contamination(docs, items.limit(0)).count() == find_contamination(docs.limit(0), items).count() == 0
 
 
