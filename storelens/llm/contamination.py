@@ -14,9 +14,11 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Which words of a window count. Wherever two of 13 words are changed, a window among the 13 has both at places that one of these ignores.
-MASKS = ("1110100101", "1001110011")
+#: Which words of a window count. Wherever two of 13 words are changed, a window among the 13 has neither at a place that counts.
+MASK = "11010011"
 COVERED_WORDS, COVERED_CHANGES = 13, 2
+#: Words from the start of a window on that are compared, besides those that a passage can add on either side.
+COMPARED_WORDS = 10
 #: Most item windows that are broadcast, about 200 bytes each; beyond it both sides are shuffled by hash, texts as the words around each window.
 BROADCAST_WINDOWS = 500_000
 
@@ -26,26 +28,20 @@ def words_of(text: Column) -> Column:
     return F.split(F.lower(F.coalesce(text.cast("string"), F.lit(""))), r"[^\p{L}\p{N}]+")
 
 
-def masks_for(passage_words: int, changes: int) -> tuple[str, ...]:
-    """Masks of one length that find every passage with up to ``changes`` changed words.
+def mask_for(passage_words: int, changes: int) -> str:
+    """A mask that finds every passage with up to ``changes`` changed words.
 
-    Beyond what ``MASKS`` cover, the longest run of words that must be left between the changes is hashed.
+    Beyond what ``MASK`` covers, the longest run of words that must be left between the changes is hashed.
     """
     if passage_words >= COVERED_WORDS and changes <= COVERED_CHANGES:
-        return MASKS
-    return ("1" * max(1, math.ceil((passage_words - changes) / (changes + 1))),)
+        return MASK
+    return "1" * max(1, math.ceil((passage_words - changes) / (changes + 1)))
 
 
-def windows(words: Column, masks: tuple[str, ...]) -> Column:
-    """``at`` (from 0) and ``hash`` of the windows that begin at every word, once for each mask."""
-    span = len(masks[0])
-
-    def hashed(at: Column) -> Column:
-        picked = lambda mask: [F.get(words, at + k) for k, bit in enumerate(mask) if bit == "1"]
-        return F.array(*(F.struct(at.alias("at"), F.xxhash64(F.lit(m), *picked(mask)).alias("hash")) for m, mask in enumerate(masks)))
-
-    starts = F.sequence(F.lit(0), F.size(words) - span)
-    return F.when(F.size(words) >= span, F.flatten(F.transform(starts, hashed)))
+def windows(words: Column, mask: str) -> Column:
+    """The hashes of the windows that begin at every word."""
+    hashed = lambda at: F.xxhash64(*(F.get(words, at + k) for k, bit in enumerate(mask) if bit == "1"))
+    return F.when(F.size(words) >= len(mask), F.transform(F.sequence(F.lit(0), F.size(words) - len(mask)), hashed))
 
 
 def only_near(texts: DataFrame, before: int, after: int) -> DataFrame:
@@ -66,24 +62,24 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, passage_words: int
     is reported. Rows with equal ``doc_id`` count as one text.
     """
     around = passage_words - 1
-    masks = masks_for(passage_words, passage_words - math.ceil(similarity * passage_words))
+    mask = mask_for(passage_words, passage_words - math.ceil(similarity * passage_words))
+    compared = max(COMPARED_WORDS, len(mask)) + 2 * around
     items = benchmark.select("item_id", words_of(F.col("text")).alias("item_words"))
     items = items.select("item_id", "item_words", F.unhex(F.sha1(F.array_join("item_words", " "))).alias("wording"))
     names = items.select("item_id", "wording").distinct()
     items = items.dropDuplicates(["wording"])  # items with equal words are searched once
-    items = items.select("wording", "item_words", F.explode(windows(F.col("item_words"), masks)).alias("w"))
-    first = F.greatest(F.lit(0), F.col("w.at") - around)
+    items = items.select("wording", "item_words", F.posexplode(windows(F.col("item_words"), mask)).alias("at", "hash"))
+    first = F.greatest(F.lit(0), F.col("at") - around)
     items = items.select(
-        "wording", F.col("w.hash").alias("hash"), (F.col("w.at") - first).alias("lead"),
-        F.slice("item_words", first + 1, F.lit(len(masks[0]) + 2 * around)).alias("near_item"),
+        "wording", "hash", (F.col("at") - first).alias("lead"),
+        F.slice("item_words", first + 1, F.lit(compared)).alias("near_item"),
     )
     texts = docs.select("doc_id", words_of(F.col("text")).alias("words"))
-    texts = texts.select("doc_id", "words", F.explode(windows(F.col("words"), masks)).alias("w"))
-    texts = texts.select("doc_id", "words", F.col("w.at").alias("at"), F.col("w.hash").alias("hash"))
+    texts = texts.select("doc_id", "words", F.posexplode(windows(F.col("words"), mask)).alias("at", "hash"))
     if items.count() <= BROADCAST_WINDOWS:
         items = F.broadcast(items)
     else:
-        texts = only_near(texts, around, len(masks[0]) + 2 * around)
+        texts = only_near(texts, around, compared)
     hits = texts.join(items, "hash")
     # A text that begins within the item lacks its first words: both sides then start later.
     late = F.greatest(F.lit(0), F.col("lead") - F.col("at"))
