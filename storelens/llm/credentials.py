@@ -1,7 +1,7 @@
 """Credentials in texts, told apart from copied examples by who else has them.
 
-A password in a tutorial is copied by many owners; one that a single owner has
-looks alive. Candidates are therefore counted over the whole corpus: in how
+A password in a tutorial is copied by many owners or into many repositories; one
+that stands in few places looks alive. Candidates are therefore counted over the whole corpus: in how
 many repositories and for how many owners each value occurs. Everything is
 built from Spark's own functions, and only candidates are shuffled, never texts.
 """
@@ -45,11 +45,12 @@ def candidates(text: Column) -> Column:
     return F.array_sort(F.concat(*(of_kind(rank, kind) for rank, kind in enumerate(PATTERNS))))
 
 
-def find_credentials(docs: DataFrame, owner: str = "source", repository: str = "doc_id", example_owners: int = 4) -> DataFrame:
+def find_credentials(docs: DataFrame, owner: str = "source", repository: str = "doc_id", example_owners: int = 4, example_repositories: int = 20) -> DataFrame:
     """``doc_id``, ``spans`` and ``live`` (arrays of spans) of every row of ``docs``.
 
-    A value that at least ``example_owners`` owners have is a copied example,
-    any other one looks live. Assignments, access keys and hexadecimal strings
+    A value that at least ``example_owners`` owners have, or that stands in at
+    least ``example_repositories`` repositories of however few owners, is a copied
+    example; any other one looks live. Assignments, access keys and hexadecimal strings
     are always in ``spans``; other opaque strings only if they look live.
     Spans hold ``start``, ``end`` (code points, end exclusive) and ``kind``,
     and come by start, then kind. A null owner or repository counts as one of
@@ -66,9 +67,10 @@ def find_credentials(docs: DataFrame, owner: str = "source", repository: str = "
     holders = holders.groupBy("value", "owner").agg(F.count("*").alias("repositories"))
     holders = holders.groupBy("value").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
     judged = each.join(holders.withColumnRenamed("value", "known"), F.col("span.value") == F.col("known"))
+    live = (F.col("owners") < example_owners) & (F.col("repositories") < example_repositories)
     judged = judged.select(
         "row",
-        F.struct("span.start", "span.rank", "span.kind", "span.end", (F.col("owners") < example_owners).alias("live"), "owners", "repositories").alias("span"),
+        F.struct("span.start", "span.rank", "span.kind", "span.end", live.alias("live"), "owners", "repositories").alias("span"),
     )
     judged = judged.where(F.col("span.kind").isin(*BASE) | F.col("span.live"))
     per_row = judged.groupBy("row").agg(F.array_sort(F.collect_list("span")).alias("judged"))
