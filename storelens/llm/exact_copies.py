@@ -18,7 +18,11 @@ from pyspark.sql import functions as F
 from storelens.llm.storage import new_folder, written
 from storelens.streaming.jobs import read_upsert_log, upsert_log_writer
 
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State on disk; without space reserved ahead, which is several MB for each of many partitions.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 PLACED = "doc_id long, digest binary, file string, row long"
 #: The row that stays of equal texts: the largest by these columns, which also tell where its text is stored.
 PLACE = ("doc_id", "file", "row")
@@ -69,8 +73,7 @@ def exact_copies(
     returns all documents so far. Texts with equal digests that differ are told apart.
     """
     stored = spark.read.parquet(source)
-    settings = {"spark.sql.streaming.stateStore.providerClass": STATE_STORE}
-    settings |= {key: spark.conf.get(key) for key in ("spark.sql.shuffle.partitions", "spark.sql.session.timeZone")}
+    settings = STATE_STORE | {key: spark.conf.get(key) for key in ("spark.sql.shuffle.partitions", "spark.sql.session.timeZone")}
     session = spark.newSession()
     for key, value in settings.items():
         session.conf.set(key, value)
