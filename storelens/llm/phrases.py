@@ -9,13 +9,16 @@ one word less than the longest phrase; a phrase belongs to the chunk where it st
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from storelens.llm.storage import new_folder, written
 
@@ -29,8 +32,10 @@ CHUNK_WORDS = 64
 #: Odd 64-bit factors that mix the length and three bytes of a word.
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
 #: Bytes of text that a task cuts, or of chunks in which it counts, in one go.
-CUT_AT_ONCE, COUNT_AT_ONCE = 2 << 20, 8 << 20
+CUT_AT_ONCE, COUNT_AT_ONCE = 2 << 20, 6 << 20
 ROWS_AT_ONCE = 1 << 16
+#: Bits that tell likely phrases, sent to every task; Spark builds bitmaps in blocks of so many.
+LIKELY_BITS, BLOCK_BITS = 1 << 28, 1 << 15
 #: Each language is ranked in so many parts before their best are ranked together.
 RANK_PARTS = 256
 
@@ -96,45 +101,62 @@ def _chunks(longest: int, chunk_words: int):
     return cut
 
 
-def phrase_counts(chunks: pa.Array, shared: np.ndarray, times: np.ndarray, longest: int) -> Iterator[tuple[int, pa.Array, np.ndarray]]:
-    """Length, phrases and weighted counts of all phrases of up to ``longest`` words.
+class LikelyPhrases:
+    """A bitmap of hashes: tells most rare phrases from frequent ones, and never takes a frequent one for rare."""
 
-    A phrase counts where it starts, unless that is among the last ``shared``
-    symbols of a chunk. Length 0 stands for the number of all words.
+    def __init__(self, bits: int):
+        self.blocks = np.zeros((bits // BLOCK_BITS, BLOCK_BITS // 8), np.uint8)
+
+    def add(self, phrases: DataFrame) -> None:
+        """Take in the column ``phrase``; only blocks of bits reach the driver."""
+        place = F.pmod(F.xxhash64("phrase"), F.lit(self.blocks.size * 8)) + 1
+        bits = F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
+        for row in phrases.groupBy(F.bitmap_bucket_number(place).alias("block")).agg(bits).collect():
+            self.blocks[row.block - 1] |= np.frombuffer(row.bits, np.uint8)
+
+    def __call__(self, phrases: pa.Array) -> np.ndarray:
+        place = np.fromiter((xxh64_intdigest(p, 42) for p in phrases.to_pylist()), np.uint64, len(phrases)) % np.uint64(self.blocks.size * 8)
+        return self.blocks.ravel()[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 == 1
+
+
+def phrase_counts(
+    chunks: pa.Array, shared: np.ndarray, times: np.ndarray, length: int, likely: Callable[[pa.Array], np.ndarray]
+) -> tuple[pa.Array, np.ndarray]:
+    """All phrases of ``length`` words whose shorter parts are all ``likely``, and their weighted counts.
+
+    A phrase counts where it starts, unless that is among the last ``shared`` symbols of a chunk.
     """
     found = Symbols(chunks)
     ends = np.append(0, np.cumsum(found.end - found.start)).astype(np.int32)
     words = pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(found.data[found.solid])])
     words = words.dictionary_encode()
-    ids, vocabulary = words.indices.to_numpy().astype(np.int64), words.dictionary
-    chunk = np.repeat(np.arange(len(chunks)), np.diff(found.first))
-    chunk_end = found.first[chunk + 1]
-    at = np.flatnonzero(~found.is_break & (np.arange(len(ids)) < chunk_end - shared[chunk]))
-    yield 0, pa.array([b""]), np.array([times[chunk[at]].sum()])
-    key, phrases = ids[at], None
-    for length in range(1, longest + 1):
+    ids, vocabulary = words.indices.to_numpy(), words.dictionary
+    chunk = np.repeat(np.arange(len(chunks), dtype=np.int32), np.diff(found.first))
+    at = np.flatnonzero(~found.is_break)
+    key, phrases = ids[at], vocabulary
+    for n in range(1, length):
+        going = np.zeros(len(ids) + 1, bool)
+        going[at] = likely(phrases)[key]
+        # The longer phrase consists of the one here and the one that starts at the next word.
+        longer = going[at] & going[at + 1]
+        longer[longer] = chunk[at[longer]] == chunk[at[longer] + 1]
+        at, key = at[longer], key[longer].astype(np.int64) * len(vocabulary) + ids[at[longer] + n]
         coded = pa.array(key).dictionary_encode()
-        key, distinct = coded.indices.to_numpy().astype(np.int64), coded.dictionary.to_numpy()
-        last = vocabulary.take(pa.array(distinct % len(vocabulary)))
-        phrases = last if phrases is None else pc.binary_join_element_wise(phrases.take(pa.array(distinct // len(vocabulary))), last, b" ")
-        # Sums are doubles, exact up to 2 ** 53.
-        yield length, phrases, np.bincount(key, times[chunk[at]], len(distinct)).astype(np.int64)
-        following = at + length
-        going = following < chunk_end[at]
-        going[going] = ~found.is_break[following[going]]
-        at, key = at[going], key[going] * len(vocabulary) + ids[following[going]]
-
-
-def _counts(longest: int):
+        key, distinct = coded.indices.to_numpy(), coded.dictionary.to_numpy()
+        before, last = phrases.take(pa.array(distinct // len(vocabulary))), vocabulary.take(pa.array(distinct % len(vocabulary)))
+        phrases = pc.binary_join_element_wise(before, last, b" ")
+    own = at < found.first[chunk[at] + 1] - shared[chunk[at]]
+    counts = np.bincount(key[own], times[chunk[at[own]]], len(phrases)).astype(np.int64)  # sums are doubles, exact up to 2 ** 53
+    return phrases.filter(pa.array(counts > 0)), counts[counts > 0]
+
+
+def _counts(length: int, likely: Broadcast[LikelyPhrases]):
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _gathered(batches, COUNT_AT_ONCE):
             for lang in table["lang"].unique():
                 own = table.filter(pc.equal(table["lang"], lang)).combine_chunks()
-                columns = own["chunk"].chunk(0), own["shared"].to_numpy(), own["times"].to_numpy()
-                for length, phrases, times in phrase_counts(*columns, longest):
-                    n = len(phrases)
-                    rows = [pa.repeat(lang, n), phrases, pa.repeat(pa.scalar(length, pa.int32()), n), pa.array(times)]
-                    yield from pa.table(rows, ["lang", "phrase", "words", "times"]).to_batches(ROWS_AT_ONCE)
+                phrases, times = phrase_counts(own["chunk"].chunk(0), own["shared"].to_numpy(), own["times"].to_numpy(), length, likely.value)
+                yield from pa.table([pa.repeat(lang, len(times)), phrases, pa.array(times)], ["lang", "phrase", "times"]).to_batches(ROWS_AT_ONCE)
 
     return counted
 
@@ -144,14 +166,31 @@ def frequent_phrases(docs: DataFrame, longest: int = 3, least: int = 10, chunk_w
     words that occur ``least`` times or more in documents of that language.
 
     The row with an empty phrase holds the number of all words of the language. See :func:`collocations`.
+
+    One length is counted after the other. No phrase is more frequent than its parts, so a bitmap of the shorter
+    frequent phrases spares the shuffle most rare ones. Its size is fixed; where it fills up, more rare ones pass.
     """
+    spark = docs.sparkSession
+    folder = new_folder(spark, "phrases")
     lang = F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang")
     texts = docs.where("text IS NOT NULL").select(lang, F.col("text").cast("string").alias("text"))
     chunks = texts.mapInArrow(_chunks(longest, chunk_words), "lang string, chunk binary, shared int")
-    dictionary = chunks.groupBy("lang", "chunk", "shared").agg(F.count("*").alias("times"))
-    counts = dictionary.mapInArrow(_counts(longest), "lang string, phrase binary, words int, times long")
-    counts = counts.groupBy("lang", "phrase", "words").agg(F.sum("times").alias("times"))
-    return counts.where((F.col("times") >= least) | (F.col("words") == 0)).withColumn("phrase", F.col("phrase").cast("string"))
+    dictionary = written(chunks.groupBy("lang", "chunk", "shared").agg(F.count("*").alias("times")), f"{folder}/dictionary")
+    likely = LikelyPhrases(LIKELY_BITS)
+    found = []
+    for words in range(1, longest + 1):
+        sent = spark.sparkContext.broadcast(likely)
+        counts = dictionary.mapInArrow(_counts(words, sent), "lang string, phrase binary, times long")
+        counts = counts.groupBy("lang", "phrase").agg(F.sum("times").alias("times"))
+        if words == 1:
+            counts = written(counts, f"{folder}/words")
+            found.append(counts.groupBy("lang").agg(F.sum("times").alias("times")).selectExpr("lang", "'' AS phrase", "0 AS words", "times"))
+        counts = counts.where(F.col("times") >= least).select("lang", F.col("phrase").cast("string").alias("phrase"), F.lit(words).alias("words"), "times")
+        counts = written(counts, f"{folder}/{words}")
+        found.append(counts)
+        if words < longest:
+            likely.add(counts)
+    return reduce(DataFrame.union, found)
 
 
 def collocations(
@@ -170,7 +209,7 @@ def collocations(
     ``n`` is the number of words of the language. Ties in score are ranked by ``a``, then by phrase.
     A language without any such phrase has no rows.
     """
-    counts = written(frequent_phrases(docs, longest, least, chunk_words), f"{new_folder(docs.sparkSession, 'phrases')}/frequent")
+    counts = frequent_phrases(docs, longest, least, chunk_words)
     part = lambda name, times: counts.where("words > 0").select("lang", F.col("phrase").alias(name), F.col("times").alias(times))
     candidates = counts.where("words > 1").select("lang", "phrase", F.col("times").alias("a"), "words", F.split("phrase", " ").alias("parts"))
     stretch = lambda start, length: F.array_join(F.slice("parts", start, length), " ")
