@@ -16,7 +16,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storelens.plans import analysis, catalog, daily, executive, finance, investor, marketing, operations, products, publish, visitors, website
+from storelens.plans import analysis, catalog, customers, daily, dashboard_model, executive, finance, investor, marketing, operations
+from storelens.plans import products, publish, stored_views, visitors, website
 from storelens.session import work_dir
 from storelens.sources import bucketed, cleaning
 from storelens.sources.schemas import STOCK_LEVELS
@@ -347,6 +348,17 @@ def register_report_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.register_report_views(spark, load_tables(spark, tables_dir))
 
 
+def create_catalog_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every standard report as a permanent view, in a catalog database of its own per folder of extracts."""
+    source = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    location = f"{_output_dir(spark, tables_dir, 'catalog_views')}/{uuid.uuid4().hex}"
+    return stored_views.create_catalog_views(spark, load_tables(spark, tables_dir), f"storelens_reports_{source}", location)
+
+
+def build_dashboard_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboard_model.build_dashboard_model(spark, load_tables(spark, tables_dir), _output_dir(spark, tables_dir, "dashboard_model"))
+
+
 def publish_all_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = _output_dir(spark, tables_dir, "reports")
     return publish.publish_all_reports(spark, load_tables(spark, tables_dir), target)
@@ -415,3 +427,33 @@ def stream_daily_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     target, checkpoint = _stream_paths(spark, tables_dir, "daily_orders")
     streams.daily_orders(spark, f"{tables_dir}/store_orders.parquet", target, checkpoint)
     return streams.read_upsert_log(spark, target, streams.DAILY_ORDER_KEYS)
+
+
+def stream_abandoned_carts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    target, checkpoint = _stream_paths(spark, tables_dir, "abandoned_carts")
+    pageviews, orders = (f"{tables_dir}/{name}.parquet" for name in ("website_pageviews", "store_orders"))
+    streams.abandoned_carts(spark, pageviews, orders, target, checkpoint)
+    return streams.read_abandoned_carts(spark, target)
+
+
+def update_report_base(spark: SparkSession, tables_dir: str) -> DataFrame:
+    target, checkpoint = _stream_paths(spark, tables_dir, "visitor_base")
+    streams.update_visitor_base(spark, f"{tables_dir}/website_sessions.parquet", target, checkpoint)
+    return streams.active_visitors(spark, target)
+
+
+# Customers and forecasts.
+def segment_at_purchase(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.segment_at_purchase(load_tables(spark, tables_dir))
+
+
+def visitor_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.visitor_segments(load_tables(spark, tables_dir))
+
+
+def refund_timing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return products.refund_timing(load_tables(spark, tables_dir))
+
+
+def demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return products.demand_forecast(load_tables(spark, tables_dir))

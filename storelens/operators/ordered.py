@@ -25,7 +25,7 @@ _START = "_bucket_start"
 _WIDTH = "_bucket_width"
 
 
-def _micros(order_time: str) -> Column:
+def micros(order_time: str) -> Column:
     """Microseconds by the clock as written; a time zone with changing clocks would reorder rows."""
     time = F.col(order_time)
     minutes = (F.unix_date(F.to_date(time)).cast("long") * 24 + F.hour(time)) * 60 + F.minute(time)
@@ -48,7 +48,7 @@ def hot_group_spans(df: DataFrame, group: str, order_time: str, min_rows: int, b
     rows. The width splits the group's time span into ``ceil(rows /
     bucket_rows)`` equal parts, at least one microsecond each.
     """
-    micros = _micros(order_time)
+    micros = micros(order_time)
     stats = (
         df.groupBy(group)
         .agg(F.count(F.lit(1)).alias("_rows"), F.min(micros).alias("_first"), F.max(micros).alias("_last"))
@@ -89,7 +89,7 @@ def previous_in_group(
     )
     ordinary = ordinary.withColumn(out, F.lag(value).over(in_group))
 
-    offset = _micros(order_time) - F.col(_START)
+    offset = micros(order_time) - F.col(_START)
     hot_rows = (
         df.join(hot, is_hot, "inner")
         .withColumn(_BUCKET, F.floor(offset / F.col(_WIDTH)))
@@ -119,3 +119,18 @@ def previous_in_group(
         .select(*df.columns, out)
     )
     return ordinary.select(*df.columns, out).unionByName(big)
+
+
+def latest_at(events: DataFrame, group: str, time: str, value: str, out: str) -> DataFrame:
+    """Add ``out``: the latest ``value`` of the same ``group`` at or before each row's ``time`` that is not NULL.
+
+    A group and time with a value has one. Groups are cut into hours: within an hour the rows are put
+    in order, and each hour starts with the value that the group's earlier hours left.
+    """
+    sliced = events.withColumn("_hour", hour_slice(time))
+    within = Window.partitionBy(group, "_hour").orderBy(time)  # the default frame takes in rows of equal time
+    hours = sliced.groupBy(group, "_hour").agg(F.max_by(value, F.when(F.col(value).isNotNull(), F.col(time))).alias("_left"))
+    earlier = Window.partitionBy(group).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = hours.select(group, "_hour", F.last("_left", ignorenulls=True).over(earlier).alias("_before"))
+    found = sliced.withColumn(out, F.last(value, ignorenulls=True).over(within)).join(hours, [group, "_hour"])
+    return found.select(*events.columns, F.coalesce(out, "_before").alias(out))

@@ -173,22 +173,25 @@ def refunds_by_reason(t: StoreTables) -> DataFrame:
     )
 
 
+def latest_segments(t: StoreTables) -> DataFrame:
+    """Each visitor's latest segment, the smallest text on a tie.
+
+    Two aggregates instead of a per-visitor window: the smallest segment per
+    assignment time, then the one at the latest time. Both combine map-side,
+    so a visitor with a huge assignment history never sorts in one task.
+    """
+    known = t.user_segments.where(F.col("user_id").isNotNull() & F.col("assigned_at").isNotNull())
+    per_time = known.groupBy("user_id", "assigned_at").agg(F.min("segment").alias("segment"))
+    return per_time.groupBy("user_id").agg(F.max_by("segment", "assigned_at").alias("segment"))
+
+
 def segment_product_metrics(t: StoreTables) -> DataFrame:
     """Mean order value and refunds per order by customer segment and primary product.
 
     A visitor's segment is their latest assignment (the smallest segment text
     on a tie); each order counts once.
     """
-    # Two aggregates instead of a per-visitor window: the smallest segment per
-    # assignment time, then the one at the latest time. Both combine map-side,
-    # so a visitor with a huge assignment history never sorts in one task.
-    latest = (
-        t.user_segments.where(F.col("user_id").isNotNull() & F.col("assigned_at").isNotNull())
-        .groupBy("user_id", "assigned_at")
-        .agg(F.min("segment").alias("segment"))
-        .groupBy("user_id")
-        .agg(F.max_by("segment", "assigned_at").alias("segment"))
-    )
+    latest = latest_segments(t)
     orders = facts.order_refunds(
         t.store_orders, t.order_item_refunds, "user_id", "primary_product_id", "price_usd"
     ).where(F.col("order_id").isNotNull())

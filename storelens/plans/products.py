@@ -1,4 +1,4 @@
-"""Product analyses: products bought together, stock to reorder, and how fast stock sells.
+"""Product analyses: products bought together, stock to reorder, how fast stock sells, refunds and forecasts.
 
 Repeated rows change nothing. Money and stock figures are rounded once, half
 away from zero.
@@ -14,6 +14,8 @@ from storelens.sources.tables import StoreTables
 
 #: Days of sales that a plan looks back on and ahead to.
 PLAN_DAYS = 30
+#: Weeks that a forecast reaches ahead, and as many past ones that test it.
+TEST_WEEKS = 13
 
 
 def product_pairs(t: StoreTables) -> DataFrame:
@@ -158,3 +160,63 @@ def stock_turnover(t: StoreTables, stock_levels: DataFrame) -> DataFrame:
             M.exact_ratio(F.col("units_sold").cast("decimal(19,0)") * F.col("days"), "stock_days", 4).alias("turnover"),
         )
     )
+
+
+def refund_timing(t: StoreTables) -> DataFrame:
+    """Share of each product's items that have come back by each age, allowing for items that are still young.
+
+    An item leaves the count when it is refunded, or at its present age. The share is
+    the Kaplan-Meier estimate, so items sold yesterday do not make a product look good.
+    """
+    items = t.order_items.groupBy("order_item_id").agg(F.max("product_id").alias("product_id"), F.to_date(F.max("created_at")).alias("sold"))
+    refunds = t.order_item_refunds.groupBy("order_item_id").agg(F.to_date(F.min("created_at")).alias("refunded"))
+    latest = t.order_items.select("created_at").union(t.order_item_refunds.select("created_at")).select(F.to_date(F.max("created_at"))).scalar()
+    age = F.greatest(F.datediff(F.coalesce("refunded", latest), "sold"), F.lit(0))
+    aged = items.join(refunds, "order_item_id", "left").groupBy("product_id", age.alias("days"))
+    aged = aged.agg(F.count("refunded").alias("refunds"), F.count("*").alias("items"))
+    # One row per product and age in days, so the windows are short.
+    at_risk = F.sum("items").over(Window.partitionBy("product_id").orderBy(F.desc("days"))).alias("at_risk")
+    seen = aged.select("product_id", "days", "refunds", at_risk).where("refunds > 0")
+    kept = F.product(1 - F.col("refunds") / F.col("at_risk")).over(Window.partitionBy("product_id").orderBy("days"))
+    return seen.withColumn("refunded_share", 1 - kept)
+
+
+def _in_weeks(sold: Column, first: Column, last: Column) -> Column:
+    """Units in a map from week to units, summed over a range of weeks."""
+    return F.aggregate(F.sequence(first, last), F.lit(0).cast("long"), lambda total, week: total + F.coalesce(F.try_element_at(sold, week), F.lit(0)))
+
+
+def demand_forecast(t: StoreTables) -> DataFrame:
+    """Expected weekly units per product for the next quarter, and for the last one as a test.
+
+    Single products sell too few units to show a season of their own. So the whole store's sales of the same
+    weeks last year, raised by its growth since, give the week, and a product gets the share of it that it had in
+    the half year before the forecast. ``test_error`` is the root mean square error over the last quarter,
+    forecast from earlier sales alone. Weeks are counted back from the last sale; weeks to come are negative.
+    """
+    items = t.order_items.groupBy("order_item_id").agg(F.max("product_id").alias("product_id"), F.to_date(F.max("created_at")).alias("day"))
+    last_day = t.order_items.select(F.to_date(F.max("created_at"))).scalar()
+    week = F.floor(F.datediff(last_day, "day") / 7).cast("int").alias("week")
+    weekly = items.groupBy("product_id", week).agg(F.count("*").alias("units"))
+    by_week = F.map_from_entries(F.collect_list(F.struct("week", "units")))  # as long as the store's history in weeks
+    store = weekly.groupBy("week").agg(F.sum("units").alias("units")).select(by_week).scalar()
+    sold = weekly.groupBy("product_id").agg(by_week.alias("sold"))
+    rows = t.products.select("product_id").join(sold, "product_id", "left").withColumn("sold", F.coalesce("sold", F.create_map().cast("map<int,bigint>")))
+    rows = rows.select("*", last_day.alias("last_day"), store.alias("store"), F.explode(F.sequence(F.lit(-TEST_WEEKS), F.lit(TEST_WEEKS - 1))).alias("week"))
+    rows = rows.where("last_day IS NOT NULL")
+    # The last week that the forecast may know.
+    known = F.when(F.col("week") >= 0, F.lit(TEST_WEEKS)).otherwise(F.lit(0))
+
+    sold, store, week = F.col("sold"), F.col("store"), F.col("week")
+    quarter = lambda first: _in_weeks(store, first, first + (TEST_WEEKS - 1))
+    season = _in_weeks(store, week + 51, week + 53) / 3
+    grown = season * F.try_divide(quarter(known), quarter(known + 52))
+    level = F.when(grown > 0, grown).otherwise(quarter(known) / TEST_WEEKS)
+    share = F.try_divide(_in_weeks(sold, known, known + 25), _in_weeks(store, known, known + 25))
+    units = F.when(week >= 0, _in_weeks(sold, week, week))
+    found = rows.select(
+        "product_id", F.date_sub("last_day", week * 7 + 6).alias("week_start"), units.alias("units"),
+        _in_weeks(sold, week + 52, week + 52).alias("last_year_units"), F.coalesce(share * level, F.lit(0.0)).alias("expected_units"),
+    )
+    error = F.avg(F.pow(F.col("expected_units") - F.col("units"), 2)).over(Window.partitionBy("product_id"))
+    return found.withColumn("test_error", F.sqrt(error))

@@ -20,6 +20,12 @@ T = TypeVar("T")
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
+#: Streams keep their state on disk, and reserve no space ahead, which would be several MB for each of many partitions.
+DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
+
 
 def local_session(
     app_name: str = "storelens",
@@ -45,6 +51,16 @@ def local_session(
     return builder.getOrCreate()
 
 
+def stream_session(spark: SparkSession) -> SparkSession:
+    """A session for streams with large states, which leaves the settings of ``spark`` as they are."""
+    session = spark.newSession()
+    for key in ("spark.sql.shuffle.partitions", "spark.sql.session.timeZone"):
+        session.conf.set(key, spark.conf.get(key))
+    for key, value in DISK_STATE.items():
+        session.conf.set(key, value)
+    return session
+
+
 def run_concurrently(tasks: Sequence[Callable[[], T]], parallelism: int = 8) -> list[T]:
     """Run independent Spark actions from a few driver threads, keeping their order.
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import os
 import shutil
+from collections import defaultdict
+from datetime import timedelta
 
 import pytest
 from table_folders import data_dir
@@ -112,3 +114,66 @@ def test_jobs_read_a_file_and_a_folder_of_part_files(spark, scratch, parts):
     views = spark.read.schema(schemas.TABLES["website_pageviews"][1]).parquet(source)
     assert store_jobs.stream_ingest_pageviews(spark, tables).count() == views.distinct().count()
     assert as_set(store_jobs.stream_top_pages(spark, tables)) == as_set(website.top_pages(bundle_with(spark, website_pageviews=views)))
+
+
+@pytest.mark.parametrize("orders_first", [False, True])
+def test_abandoned_carts(spark, scratch, orders_first):
+    """Pages and orders arrive in any order, some twice, with restarts in between."""
+    inboxes = {name: os.path.join(scratch, f"in-{name}") for name in ("website_pageviews", "store_orders")}
+    files = {name: split_into_files(spark, name, os.path.join(scratch, name)) for name in inboxes}
+    for name, inbox in inboxes.items():
+        os.makedirs(inbox)
+        if orders_first == (name == "store_orders"):
+            arrive(files[name], inbox, "early")
+    target, checkpoint = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    run = lambda: jobs.abandoned_carts(spark, *inboxes.values(), target, checkpoint)
+    run()
+    before = {r.website_session_id for r in jobs.read_abandoned_carts(spark, target).collect()}
+    for name, inbox in inboxes.items():
+        if orders_first != (name == "store_orders"):
+            arrive(files[name][::-1], inbox, "late")
+        arrive(files[name][:2], inbox, "again")
+    run()
+    run()
+    views, orders = (spark.read.schema(schemas.TABLES[n][1]).parquet(inbox).collect() for n, inbox in inboxes.items())
+    last = {}
+    for v in views:
+        if v.pageview_url in ("/cart", "/shipping", "/billing", "/billing-2"):
+            last[v.website_session_id] = max(last.get(v.website_session_id, (v.created_at, 0, "")), (v.created_at, v.website_pageview_id, v.pageview_url))
+    ordered = {o.website_session_id for o in orders}
+    expected = {(session, url, at) for session, (at, _, url) in last.items() if session not in ordered}
+    got = jobs.read_abandoned_carts(spark, target).collect()
+    assert len(got) == len(expected) and set(map(tuple, got)) == expected
+    after = {r.website_session_id for r in got}
+    assert not before if orders_first else before > after  # late orders take sessions off the list
+
+
+def test_active_visitors(spark, scratch):
+    arrived, target = run_in_rounds(spark, scratch, "website_sessions", jobs.update_visitor_base)
+    got = {r.day: r for r in jobs.active_visitors(spark, target).collect()}
+    rows = [(r.created_at.date(), r.website_session_id, r.user_id) for r in arrived.collect()]
+    first, last = min(r[0] for r in rows), max(r[0] for r in rows)
+    assert len(got) == (last - first).days + 1
+    sessions, visitors = defaultdict(set), defaultdict(set)
+    for day, session, user in rows:
+        sessions[day].add(session)
+        visitors[day].update({user} - {None})
+    for day, row in got.items():
+        assert row.sessions == pytest.approx(len(sessions[day]), rel=0.05)
+        for n in (1, 7, 30):
+            exact = set().union(*(visitors[day - timedelta(days=k)] for k in range(n)))
+            assert row[f"visitors_{n}d"] == pytest.approx(len(exact), rel=0.05)
+
+
+def test_base_reads_no_old_files_again(spark, scratch):
+    """Files that an earlier run took in can be gone."""
+    files = split_into_files(spark, "website_sessions", os.path.join(scratch, "split"))
+    inbox, target, checkpoint = (os.path.join(scratch, p) for p in ("inbox", "out", "ck"))
+    arrive(files[:5], inbox, "a")
+    jobs.update_visitor_base(spark, inbox, target, checkpoint)
+    for name in os.listdir(inbox):
+        os.truncate(os.path.join(inbox, name), 0)
+    arrive(files[5:], inbox, "b")
+    jobs.update_visitor_base(spark, inbox, target, checkpoint)
+    total = spark.read.schema(schemas.TABLES["website_sessions"][1]).parquet(*files).select("website_session_id").distinct().count()
+    assert jobs.active_visitors(spark, target).groupBy().sum("sessions").first()[0] == pytest.approx(total, rel=0.05)
