@@ -4,6 +4,10 @@ Each stage works on all that its predecessor kept, and is stored before the next
 begins. All but the last return documents with their columns: the good ones,
 one of each group of near-duplicates, those without benchmark passages, and
 those with personal data masked. The last one returns token ids.
+
+Stages know documents by ``doc_id``. Rows without one are dropped by the first stage, as no decision can name
+them. Rows that share one pass or fail together, until the second stage keeps one of them. Null and empty
+texts pass unless they are judged bad; they are near-duplicates of each other. Empty tables pass through all stages.
 """
 
 from __future__ import annotations
@@ -22,15 +26,16 @@ from storelens.llm.storage import new_folder, written
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the classifier takes for good and not toxic."""
+    """Documents that the classifier takes for good and not toxic; those without ``doc_id`` go."""
     kept = good_documents(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return docs.join(kept.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest ``doc_id`` of each group of near-duplicates."""
+    """The document with the smallest ``doc_id`` of each group of near-duplicates, one row of those that share it."""
     groups = near_duplicates(docs, shingle_words=4, distance=4)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    first = docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    return first.dropDuplicates(["doc_id"]).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
