@@ -216,19 +216,21 @@ def fingerprint_links(marks: DataFrame, distance: int, bucket_rows: int = BUCKET
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, distance: int = 4) -> DataFrame:
     """Group documents whose fingerprints chain together by at most ``distance`` differing bits.
 
-    ``docs`` needs ``doc_id`` (never null) and ``text``; other columns are
-    ignored. A null, empty or blank text has fingerprint 0. Returns one row for
-    each input row: ``doc_id``, ``fingerprint`` as a long and ``component_id``,
-    the smallest ``doc_id`` of the group. An empty table gives an empty result.
+    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. A null,
+    empty or blank text has fingerprint 0. Returns one row for each input row:
+    ``doc_id``, ``fingerprint`` as a long and ``component_id``, the smallest
+    ``doc_id`` of the group, which is null only if all of the group are. Rows that
+    share a ``doc_id`` can be in different groups. An empty table gives an empty result.
     """
     folder = new_folder(docs.sparkSession, "simhash")
     marked = written(fingerprints(docs, shingle_words), f"{folder}/documents")
     marks = written(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")), f"{folder}/fingerprints")
-    groups = connected_components(fingerprint_links(marks, distance)).withColumnRenamed("node", "doc_id")
-    named = marks.join(groups, "doc_id", "left")
-    named = written(
-        named.select("fingerprint", F.coalesce("component", "doc_id").alias("component_id")), f"{folder}/groups"
-    )
+    own = F.col("fingerprint")
+    groups = connected_components(fingerprint_links(marks.select(own, own.alias("doc_id")), distance))
+    grouped = marks.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    grouped = written(grouped.select(own, "doc_id", F.coalesce("component", own).alias("component")), f"{folder}/groups")
+    first = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    named = written(grouped.join(first, "component").select("fingerprint", "component_id"), f"{folder}/names")
     return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 

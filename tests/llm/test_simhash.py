@@ -80,3 +80,10 @@ def test_every_plan_covers_the_distance():
 
 def test_empty_table(spark):
     assert simhash.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_null_and_repeated_ids(spark):
+    text = " ".join(f"w{k}" for k in range(40))
+    rows = [(None, text), (3, text), (5, text), (5, "quite another text"), (None, "one more text, without any id")]
+    got = simhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in got) == [(0, 0), (0, 3), (3, 3), (5, 3), (5, 5)]
