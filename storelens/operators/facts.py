@@ -170,14 +170,6 @@ def joined_order_price() -> Column:
     return F.col("price_usd") * refund_multiplier()
 
 
-def joined_order_margin() -> Column:
-    return (F.col("price_usd") - F.col("cogs_usd")) * refund_multiplier()
-
-
-def joined_order_price_rows() -> Column:
-    return F.when(F.col("price_usd").isNotNull(), refund_multiplier()).otherwise(F.lit(0))
-
-
 def joined_refund_amount() -> Column:
     """Refund amounts summed over the joined rows (a NULL amount counts as 0)."""
     return F.col("order_rows") * F.coalesce(F.col("refund_amount"), F.lit(0))

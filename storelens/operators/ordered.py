@@ -1,16 +1,11 @@
-"""Previous-row lookups that stay balanced when one group is huge.
+"""Previous-row and as-of lookups that stay balanced when one group is huge.
 
 ``lag(x).over(Window.partitionBy(g).orderBy(t))`` sends every row of a group to
 one task. When one group holds a large share of the table (a shared account, or
-all rows whose group is NULL), that task sorts it alone. Here, groups above a
-row threshold are split into time buckets: the lag is taken inside each
-bucket in parallel, and the first row of a bucket takes the last row of the
-group's previous non-empty bucket, found from a table with one row per bucket.
-Ordinary groups keep the plain window. The result is the same either way.
-
-Bucket widths are sized per hot group from its row count and time span, so a
-group of a billion rows gets about a billion / ``bucket_rows`` buckets rather
-than a fixed calendar slice that would itself grow with the data.
+all rows whose group is NULL), that task sorts it alone. Here, groups are cut
+into slices of time: rows are put in order within a slice, and a
+second step hands what a slice leaves to the group's next one. That step sees a
+row per slice, so its size is bounded by the calendar, not by the data.
 """
 
 from __future__ import annotations
@@ -18,12 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_HOT_KEY = "_hot_group"
-_BUCKET = "_time_bucket"
-_LAST = "_bucket_last"
-_START = "_bucket_start"
-_WIDTH = "_bucket_width"
-
 
 def micros(order_time: str) -> Column:
     """Microseconds by the clock as written; a time zone with changing clocks would reorder rows."""
@@ -41,84 +30,22 @@ def hour_slice(order_time: str) -> Column:
     return F.unix_date(F.to_date(order_time)).cast("long") * 24 + F.hour(order_time)
 
 
-def hot_group_spans(df: DataFrame, group: str, order_time: str, min_rows: int, bucket_rows: int) -> DataFrame:
-    """Hot groups with the start and width, in microseconds, of their time buckets.
-
-    One row per group above ``min_rows`` rows, so at most ``rows / min_rows``
-    rows. The width splits the group's time span into ``ceil(rows /
-    bucket_rows)`` equal parts, at least one microsecond each.
-    """
-    micros = micros(order_time)
-    stats = (
-        df.groupBy(group)
-        .agg(F.count(F.lit(1)).alias("_rows"), F.min(micros).alias("_first"), F.max(micros).alias("_last"))
-        .where(F.col("_rows") > min_rows)
-    )
-    pieces = F.ceil(F.col("_rows") / F.lit(bucket_rows))
-    span = F.col("_last") - F.col("_first") + F.lit(1)
-    return stats.select(
-        F.col(group).alias(_HOT_KEY),
-        F.col("_first").alias(_START),
-        F.greatest(F.ceil(span / pieces), F.lit(1)).alias(_WIDTH),
-    )
-
-
-def previous_in_group(
-    df: DataFrame,
-    group: str,
-    order_time: str,
-    order_tiebreak: str,
-    value: str,
-    out: str,
-    hot_group_rows: int = 1_000_000,
-    bucket_rows: int = 250_000,
-) -> DataFrame:
+def previous_in_group(df: DataFrame, group: str, order_time: str, order_tiebreak: str, value: str, out: str) -> DataFrame:
     """Add ``out``: ``value`` of the previous row of the same ``group``.
 
-    Rows are ordered by (``order_time``, ``order_tiebreak``) within a group,
-    NULL groups forming one group. ``hot_group_rows`` is the group size above
-    which a group is split into equal-width spans of ``order_time``, as many
-    as it takes for ``bucket_rows`` rows per span when times are spread evenly.
+    Rows are ordered by (``order_time``, ``order_tiebreak``) within a group, NULL
+    groups forming one group. No task holds more of a group than one minute. Both
+    parts of the result come from the same shuffled rows, so the table is read once.
     """
-    hot = F.broadcast(hot_group_spans(df, group, order_time, hot_group_rows, bucket_rows))
-    is_hot = df[group].eqNullSafe(hot[_HOT_KEY])
-
-    ordinary = df.join(hot, is_hot, "left_anti")
-    in_group = Window.partitionBy(group).orderBy(
-        F.asc_nulls_first(order_time), F.asc_nulls_first(order_tiebreak)
-    )
-    ordinary = ordinary.withColumn(out, F.lag(value).over(in_group))
-
-    offset = micros(order_time) - F.col(_START)
-    hot_rows = (
-        df.join(hot, is_hot, "inner")
-        .withColumn(_BUCKET, F.floor(offset / F.col(_WIDTH)))
-        .select(*df.columns, _BUCKET)
-    )
-    in_bucket = Window.partitionBy(group, _BUCKET).orderBy(
-        F.asc_nulls_first(order_time), F.asc_nulls_first(order_tiebreak)
-    )
-    big = hot_rows.withColumn(out, F.lag(value).over(in_bucket)).withColumn(
-        "_first_in_bucket", F.row_number().over(in_bucket) == 1
-    )
-    # Last row of each bucket by the same ordering, then the previous bucket's last.
-    last_per_bucket = hot_rows.groupBy(group, _BUCKET).agg(
-        F.max(F.struct(F.col(order_time), F.col(order_tiebreak), F.col(value).alias("v"))).alias("_m")
-    )
-    previous_bucket = last_per_bucket.select(
-        F.col(group).alias("_g"),
-        F.col(_BUCKET).alias("_b"),
-        F.lag(F.col("_m.v"))
-        .over(Window.partitionBy(group).orderBy(F.asc_nulls_first(_BUCKET)))
-        .alias(_LAST),
-    )
-    same_bucket = big[group].eqNullSafe(F.col("_g")) & big[_BUCKET].eqNullSafe(F.col("_b"))
-    big = (
-        big.join(previous_bucket, same_bucket, "left")
-        .withColumn(out, F.when(F.col("_first_in_bucket"), F.col(_LAST)).otherwise(F.col(out)))
-        .select(*df.columns, out)
-    )
-    return ordinary.select(*df.columns, out).unionByName(big)
+    minute = hour_slice(order_time) * 60 + F.minute(order_time)
+    within = Window.partitionBy(group, "_minute").orderBy(F.asc_nulls_first(order_time), F.asc_nulls_first(order_tiebreak))
+    whole = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    placed = df.withColumn("_minute", minute).withColumns(
+        {out: F.lag(value).over(within), "_at": F.row_number().over(within), "_left": F.last(value).over(whole)}
+    )
+    minutes = Window.partitionBy(group).orderBy(F.asc_nulls_first("_minute"))
+    first = placed.where("_at = 1").withColumn(out, F.lag("_left").over(minutes))
+    return placed.where("_at > 1").select(*df.columns, out).unionByName(first.select(*df.columns, out))
 
 
 def latest_at(events: DataFrame, group: str, time: str, value: str, out: str) -> DataFrame:

@@ -112,16 +112,6 @@ def campaign_revenue(t: StoreTables) -> DataFrame:
 # independent checks: the literal join-then-aggregate form over raw tables.
 _OR = "store_orders o LEFT JOIN order_item_refunds r ON o.order_id = r.order_id"
 
-STORE_SUMMARY_SQL = f"""
-SELECT CAST(SUM(o.price_usd) AS DECIMAL(22,2)) AS total_revenue,
-       CAST(COUNT(DISTINCT o.order_id) AS BIGINT) AS total_orders,
-       {exact_ratio('SUM(o.price_usd)', 'COUNT(o.price_usd)', 2)} AS average_order_value,
-       CAST(SUM(o.price_usd - o.cogs_usd) AS DECIMAL(23,2)) AS total_gross_margin,
-       {percent_text('SUM(o.price_usd - o.cogs_usd)', 'SUM(o.price_usd)')} AS gross_margin_percentage,
-       {percent_text('COUNT(DISTINCT r.order_item_refund_id)', 'COUNT(DISTINCT o.order_id)')} AS refund_rate
-FROM {_OR}
-"""
-
 STORE_SUMMARY_ORDERS_ONCE_SQL = f"""
 WITH refunds AS (
   SELECT COUNT(DISTINCT r.order_item_refund_id) AS n
@@ -135,19 +125,6 @@ SELECT CAST(SUM(o.price_usd) AS DECIMAL(22,2)) AS total_revenue,
 FROM store_orders o CROSS JOIN refunds
 """
 
-PRODUCT_PERFORMANCE_SQL = f"""
-SELECT p.product_name,
-       CAST(COUNT(DISTINCT o.order_id) AS BIGINT) AS total_orders,
-       CAST(SUM(o.price_usd) AS DECIMAL(22,2)) AS total_revenue,
-       CAST(SUM(o.price_usd - o.cogs_usd) AS DECIMAL(23,2)) AS total_margin,
-       {exact_ratio('SUM(o.price_usd)', 'COUNT(o.price_usd)', 2)} AS avg_order_value,
-       {percent_text('COUNT(DISTINCT r.order_item_refund_id)', 'COUNT(DISTINCT o.order_id)')} AS refund_rate
-FROM products p
-LEFT JOIN store_orders o ON o.primary_product_id = p.product_id
-LEFT JOIN order_item_refunds r ON o.order_id = r.order_id
-GROUP BY p.product_name
-"""
-
 PRODUCT_PERFORMANCE_ORDERS_ONCE_SQL = f"""
 WITH refunds AS (
   SELECT o.primary_product_id, COUNT(DISTINCT r.order_item_refund_id) AS n

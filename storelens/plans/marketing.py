@@ -104,14 +104,12 @@ def new_vs_repeat(t: StoreTables) -> DataFrame:
     )
 
 
-def visit_gaps(t: StoreTables, hot_user_rows: int = 1_000_000) -> DataFrame:
+def visit_gaps(t: StoreTables) -> DataFrame:
     """Each session row with its visitor's previous session time and the days since, as text.
 
     Sessions of one visitor are ordered by (start, session id); all NULL
     visitors form one visitor, and a stored copy has its twin as previous.
-    Visitors with more than ``hot_user_rows`` sessions (a shared kiosk account,
-    the NULL visitor) are split across time buckets instead of being sorted in
-    one task.
+    Large visitors (a shared kiosk account, the NULL visitor) are spread over tasks.
     """
     s = t.website_sessions.select("user_id", "website_session_id", "created_at")
     with_prev = previous_in_group(
@@ -121,7 +119,6 @@ def visit_gaps(t: StoreTables, hot_user_rows: int = 1_000_000) -> DataFrame:
         order_tiebreak="website_session_id",
         value="created_at",
         out="prev_created_at",
-        hot_group_rows=hot_user_rows,
     )
     prev = F.col("prev_created_at")
     return with_prev.select(

@@ -9,7 +9,7 @@ from table_folders import data_dir
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from storelens.operators.ordered import hot_group_spans, previous_in_group
+from storelens.operators.ordered import previous_in_group
 from storelens.plans.marketing import visit_gaps
 from storelens.sources.tables import load_tables
 
@@ -35,28 +35,10 @@ def test_split_groups_match_plain_window(spark):
         data.append((g, i, t))
     data += data[:50]
     df = spark.createDataFrame(data, "g bigint, id bigint, t timestamp_ntz")
-    split = previous_in_group(df, "g", "t", "id", "t", "prev", hot_group_rows=100, bucket_rows=50)
+    split = previous_in_group(df, "g", "t", "id", "t", "prev")
     assert rows(split) == rows(plain_lag(df))
 
 
-def test_hot_groups_bound(spark):
-    t = datetime(2014, 1, 1)
-    df = spark.createDataFrame([(i % 3, t) for i in range(100)] + [(None, t)] * 40, "g bigint, t timestamp_ntz")
-    hot = {r[0] for r in hot_group_spans(df, "g", "t", 33, 10).collect()}
-    assert hot == {0, None}
-
-
-def test_bucket_width_follows_group_size(spark):
-    start = datetime(2014, 1, 1)
-    # Made-up rows: one group of 1,000 rows spread over 1,000 seconds.
-    df = spark.createDataFrame([(1, start + timedelta(seconds=i)) for i in range(1000)], "g bigint, t timestamp_ntz")
-    (span,) = hot_group_spans(df, "g", "t", 10, 100).collect()
-    # The span from first to last row is 999 s, cut into ten parts.
-    assert span._bucket_width == 99_900_001
-    buckets = df.select(F.floor((F.unix_micros(F.col("t").cast("timestamp")) - span._bucket_start) / span._bucket_width))
-    assert buckets.distinct().count() == 10
-
-
 def test_split_groups_with_clustered_times(spark):
     rng = random.Random(11)
     start = datetime(2014, 1, 1)
@@ -74,15 +56,24 @@ def test_split_groups_with_clustered_times(spark):
         data.append((g, i, t))
     data += data[:30]
     df = spark.createDataFrame(data, "g bigint, id bigint, t timestamp_ntz")
-    split = previous_in_group(df, "g", "t", "id", "t", "prev", hot_group_rows=50, bucket_rows=20)
+    split = previous_in_group(df, "g", "t", "id", "t", "prev")
     assert rows(split) == rows(plain_lag(df))
 
 
-def test_visit_gaps_same_with_split_visitors(spark):
+def test_visit_gaps_follow_the_plain_window(spark):
     tables = load_tables(spark, data_dir("sf0.01"))
-    plain = visit_gaps(tables, hot_user_rows=10**12)
-    split = visit_gaps(tables, hot_user_rows=20)
-    assert sorted(map(tuple, plain.collect()), key=str) == sorted(map(tuple, split.collect()), key=str)
+    visits = tables.website_sessions.selectExpr("user_id AS g", "website_session_id AS id", "created_at AS t")
+    expected = [(r.g, r.id, r.t, str(r.prev or "No Previous")) for r in plain_lag(visits).collect()]
+    got = [(r.user_id, r.website_session_id, r.session_date, r.prev_session_date) for r in visit_gaps(tables).collect()]
+    assert sorted(got, key=str) == sorted(expected, key=str)
+
+
+def test_table_is_read_once_and_nothing_is_broadcast(spark):
+    found = visit_gaps(load_tables(spark, data_dir("sf0.01")))
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert "ReusedExchange" in plan
+    assert plan.count("Scan parquet") == 1 and "Broadcast" not in plan
 
 
 def test_split_groups_when_clocks_go_forward(spark):
@@ -92,7 +83,7 @@ def test_split_groups_when_clocks_go_forward(spark):
     zone = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
-        split = previous_in_group(df, "g", "t", "id", "t", "prev", hot_group_rows=10, bucket_rows=3)
+        split = previous_in_group(df, "g", "t", "id", "t", "prev")
         assert rows(split) == rows(plain_lag(df))
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
