@@ -7,12 +7,15 @@ each symbol stands for, and the remaining symbols in blocks.
 
 from __future__ import annotations
 
+import gc
 import json
 import os
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 from typing import BinaryIO
 
 import numpy as np
@@ -32,10 +35,13 @@ LEAST_USES = 32
 LEAST_SAVING = 0.04
 SLOTS_BITS = 20
 BLOCK_SYMBOLS = 1 << 16
-REMEMBERED_WORDS = 400_000
-#: How byte-level tokenizers split a text, and the letter that stands for each byte that cannot be printed.
+#: Memory for the ids of words after which a task begins a new generation, and what a word takes besides its letters.
+REMEMBERED_BYTES, WORD_BYTES = 96 << 20, 200
+#: How byte-level tokenizers split a text, and the letter that stands for each byte: itself, or another if it cannot be printed.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-BYTE_LETTERS = dict(zip((b for b in range(256) if not chr(b).isprintable() or b == 32), range(256, 512)))
+MARKS = frozenset(".,;:!?")
+BYTE_LETTERS = np.arange(256, dtype="<u4")
+BYTE_LETTERS[[b for b in range(256) if not chr(b).isprintable() or b == 32]] = np.arange(256, 324)
 
 
 class WordEncoder:
@@ -49,7 +55,7 @@ class WordEncoder:
 
     def __init__(self, tokenizer_file: str):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         rules = json.loads(self.tokenizer.to_str())
         splitter = rules["pre_tokenizer"] or {}
         self.by_word = (
@@ -57,37 +63,74 @@ class WordEncoder:
             and rules["normalizer"] is None and not rules["truncation"] and not rules["padding"]
         )
         self.model = self.tokenizer.model
+        #: Ids by word; None where they depend on the next word. Words of the last generation move on when they are met again.
         self.known: dict[str, bytes | None] = {}
-
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, word: str) -> bytes:
-        """The ids of a new word, from the library's model: what splits a text is applied here to the word alone."""
-        if word[1:].isalpha() and (word[0] == " " or word[0].isalpha()):
-            return self._merged(word)
-        return b"".join([self.known.get(part) or self._merged(part) for part in SPLIT.findall(word)])
-
-    def _merged(self, part: str) -> bytes:
-        tokens = self.model.tokenize(part.encode().decode("latin-1").translate(BYTE_LETTERS))
-        return np.array([t.id for t in tokens], "<u4").tobytes()
+        self.before: dict[str, bytes | None] = {}
+        self.size = 0
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _merge(self, parts: list[str]) -> Iterator[bytes]:
+        """The ids of parts that the tokenizer does not split further, from the library's model."""
+        octets = [part.encode() for part in parts]
+        ends = np.cumsum([0, *map(len, octets)]).tolist()
+        letters = BYTE_LETTERS[np.frombuffer(b"".join(octets), np.uint8)].tobytes().decode("utf-32-le")
+        ids, cuts = array("I"), [0]
+        for a, b in pairwise(ends):
+            ids.extend([token.id for token in self.model.tokenize(letters[a:b])])
+            cuts.append(4 * len(ids))
+        flat = np.array(ids, "<u4").tobytes()
+        return (flat[a:b] for a, b in pairwise(cuts))
+
+    def _learn(self, words: set[str]) -> None:
+        """Remember the ids of all ``words``."""
+        if self.size > REMEMBERED_BYTES:
+            self.before, self.known, self.size = self.known, {}, 0
+        new = words - self.known.keys()
+        again = new & self.before.keys()
+        self.known.update(zip(again, map(self.before.__getitem__, again), strict=True))
+        self.size += sum(map(len, new)) + WORD_BYTES * len(new)
+        new -= again
+        several = {}
+        for w in new:
+            letters = w[1:] if w[:1] == " " else w
+            if letters.isalpha():
+                continue
+            if letters[-1:] in MARKS and letters[:-1].isalpha():
+                several[w] = w[:-1], w[-1]
+            elif w[:1] == " " and w[1:2].strip() == "":
+                self.known[w] = None
+            else:
+                several[w] = SPLIT.findall(w)
+        parts = new - several.keys()
+        parts.update(*several.values())
+        parts = list(parts - self.known.keys())
+        self.known.update(zip(parts, self._merge(parts), strict=True))
+        for w, own in several.items():
+            self.known[w] = b"".join(map(self.known.__getitem__, own))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as 32-bit little-endian integers."""
-        if not self.by_word:
-            return self._whole(texts)
-        cut = [t.replace(" ", "\0 ").split("\0") if "\0" not in t else [t] for t in texts]
-        words = {w for some in cut for w in some}
-        new = words - self.known.keys()
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known.clear()
-            new = words
-        for w in new:
-            self.known[w] = None if w[:1] == " " and w[1:2].strip() == "" else self._learn(w)
+        # Millions of words are held for a moment; looking for cycles among them finds nothing and takes an eighth of the time.
+        collecting = gc.isenabled()
+        gc.disable()
+        try:
+            return self._encode(texts)
+        finally:
+            if collecting:
+                gc.enable()
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        whole = [not self.by_word or "\0" in t or any(map(t.__contains__, self.special)) for t in texts]
+        cut = [[] if w else t.replace(" ", "\0 ").split("\0") for t, w in zip(texts, whole, strict=True)]
+        self._learn({w for some in cut for w in some})
         found = []
-        for text, some in zip(texts, cut, strict=True):
-            ids = [self.known[w] for w in some]
-            found.append(self._whole([text])[0] if None in ids else b"".join(ids))
+        for text, some, as_one in zip(texts, cut, whole, strict=True):
+            try:
+                found.append(self._whole(text) if as_one else b"".join(map(self.known.__getitem__, some)))
+            except TypeError:  # a word has no ids of its own
+                found.append(self._whole(text))
         return found
 
 

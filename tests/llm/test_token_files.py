@@ -13,13 +13,12 @@ from tokenizers import Tokenizer
 from storelens.llm import token_files
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-ODD = ["", " ", "  ", "a  b", "a \n b", "\n \n", " \t z", "a\0 b c", "<|endoftext|> a", "é à  ü 漢字 🙂", "a\x1c b", "it's 's", "x" * 3000, "ab " * 9000]
+ODD = ["", " ", "  ", "a  b", "a \n b", "\n \n", " \t z", "a\0 b c", "<|endoftext|> a", "x<|endoftext|>", "a, b. c.\nD", "don't I'll", "漢" * 5000, "é à  ü 漢字 🙂", "a\x1c b", "it's 's", "x" * 3000, "ab " * 9000]
 
 
 @pytest.fixture(scope="module")
 def library():
     tokenizer = Tokenizer.from_file(FILE)
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
 
 
@@ -28,6 +27,15 @@ def test_words_alone_give_the_ids_of_whole_texts(library):
     assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [library(text) for text in ODD]
 
 
+def test_words_outlive_a_generation(library, monkeypatch):
+    monkeypatch.setattr(token_files, "REMEMBERED_BYTES", 2000)
+    encoder = token_files.WordEncoder(FILE)
+    for k in range(30):
+        texts = [f"often seen words, and number {k} once", f"x{k} y{k % 7}"]
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == [library(text) for text in texts]
+    assert len(encoder.known) + len(encoder.before) < 60
+
+
 def test_documents_are_read_alone():
     rng = np.random.default_rng(1)
     docs = [rng.choice([5, 6, 7, 40_000], size=n, p=[0.5, 0.3, 0.1, 0.1]).astype("<u4") for n in (0, 1, 70_000, 3, 0, 200_000)]
