@@ -16,6 +16,28 @@ from storelens.plans.catalog import report
 N = None
 
 EXPECTED = {
+    "product_revenue_share": [(1, "Alpha", D("150.00"), D("0.7143")), (2, "Beta", D("60.00"), D("0.2857"))],
+    "revenue_breakdown_orders_once": [
+        (2012, D("80.00"), D("80.00"), D("0.00")), (2013, D("50.00"), D("0.00"), D("50.00")),
+        (2014, D("30.00"), D("10.00"), D("20.00")), (2015, D("50.00"), D("0.00"), D("50.00")),
+    ],
+    "product_performance_orders_once": [
+        ("Alpha", 3, D("180.00"), D("110.00"), D("60.00"), "66.67%"), ("Beta", 1, D("30.00"), D("20.00"), D("30.00"), "100.00%"),
+        ("Gamma", 0, N, N, N, N),
+    ],
+    "channel_device_revenue_all_sessions": [
+        ("desktop", "bsearch", 1, N, N), ("desktop", "gsearch", 2, D("80.00"), D("40.000000")),
+        ("desktop", BLOG, 1, D("30.00"), D("30.000000")), ("mobile", "direct", 2, D("50.00"), D("25.000000")),
+        ("mobile", G, 1, D("50.00"), D("50.000000")),
+    ],
+    "hourly_sessions": [
+        (date(2012, 1, 1), 10, 1), (date(2012, 12, 31), 23, 1), (date(2013, 1, 1), 0, 1), (date(2013, 1, 6), 9, 1),
+        (date(2013, 6, 15), 12, 1), (date(2014, 6, 15), 12, 1), (date(2015, 1, 4), 8, 1),
+    ],
+    "sessions_orders_by_year_month": [
+        (2012, 1, "January", 1, 1), (2012, 12, "December", 1, 0), (2013, 1, "January", 2, 1), (2013, 6, "June", 1, 0),
+        (2014, 6, "June", 1, 1), (2015, 1, "January", 1, 1),
+    ],
     "total_revenue": [(D("210.00"),)],
     "total_refunds": [(D("90.00"),)],
     "sessions_orders_by_month": [(1, "January", 4, 3), (6, "June", 2, 1), (12, "December", 1, 0)],
