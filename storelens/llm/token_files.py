@@ -30,9 +30,8 @@ from storelens.llm.storage import file_system, new_folder, written
 END_ID = 2
 #: Ids after which a task begins a further file.
 FILE_IDS = 1 << 22
-#: Uses that a rule needs at least, and the share of symbols that a round must save to be followed by another.
+#: Uses that a rule needs at least.
 LEAST_USES = 32
-LEAST_SAVING = 0.04
 SLOTS_BITS = 20
 BLOCK_SYMBOLS = 1 << 16
 #: Memory for the ids of words after which a task begins a new generation, and what a word takes besides its letters.
@@ -144,42 +143,83 @@ def first_free(ids: np.ndarray) -> int:
     return int(ids.max()) + 1 if len(ids) else 0
 
 
+def _slot(pairs: np.ndarray) -> np.ndarray:
+    return ((pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOTS_BITS)).view(np.int64)
+
+
+def _places(pairs: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Where each pair stands in the sorted list ``known``; -1 if it does not."""
+    table = np.full(1 << SLOTS_BITS, -1, np.int32)
+    table[_slot(known)] = np.arange(len(known))
+    place = table[_slot(pairs)]
+    other = np.flatnonzero((place >= 0) & (known[place] != pairs))  # two pairs share a slot
+    found = np.minimum(np.searchsorted(known, pairs[other]), len(known) - 1)
+    place[other] = np.where(known[found] == pairs[other], found, -1)
+    return place
+
+
+def _overlapping(at: np.ndarray, after: np.ndarray, twins: np.ndarray) -> np.ndarray:
+    """Of the pairs ``twins`` of two equal symbols, those that overlap the one before: every second in a run (a a a)."""
+    own, order = at[twins], np.arange(len(twins))
+    joined = np.zeros(len(twins), bool)
+    joined[1:] = after[own[:-1]] == own[1:]
+    return twins[(order - np.maximum.accumulate(np.where(joined, 0, order))) % 2 == 1]
+
+
 def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The symbols that stand for ``ids``, and the rules: row ``k`` has the two symbols that ``first_free(ids) + k`` replaces.
 
-    A round counts all pairs, then replaces every pair that is more frequent than
-    those it overlaps with, so frequent pairs go first without a pass for each.
+    A round counts the pairs and replaces each one wherever it is more frequent than
+    those it overlaps with, so frequent pairs go first without a pass for each. A place is looked at again
+    only while its pair is frequent, or once a symbol beside it has changed. Pairs with a symbol that is made in
+    several rounds can become frequent later, so all places have their turn again until no pair has ``LEAST_USES`` uses.
     """
-    symbols, rules = ids.astype(np.uint32), [np.empty((0, 2), np.uint32)]
-    following = first_free(ids)
-    before = None
-    while len(symbols) > 1 and (before is None or len(symbols) < (1 - LEAST_SAVING) * before):
-        before = len(symbols)
-        pairs = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
-        slots = ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOTS_BITS)).astype(np.int32)
-        holder = np.zeros(1 << SLOTS_BITS, np.uint64)
-        holder[slots] = pairs  # a slot counts one of its pairs; the others have their turn in a later round
-        own = holder[slots] == pairs
-        uses = np.bincount(slots[own], minlength=len(holder)).astype(np.int32)
-        uses[uses < LEAST_USES] = 0
-        count = uses[slots] * own
-        best = count > 0
-        best[1:] &= count[1:] > count[:-1]
-        best[:-1] &= count[:-1] >= count[1:]
-        at = np.flatnonzero(best)
-        made = np.bincount(slots[at], minlength=len(holder)) >= LEAST_USES
-        at = at[made[slots[at]]]
-        if not len(at):
-            break
-        number = np.zeros(len(holder), np.uint32)
-        number[made] = following + np.arange(made.sum(), dtype=np.uint32)
-        following += int(made.sum())
-        rules.append(np.stack([holder[made] >> np.uint64(32), holder[made] & np.uint64(0xFFFFFFFF)], axis=1).astype(np.uint32))
-        symbols[at] = number[slots[at]]
-        stays = np.ones(len(symbols), bool)
-        stays[at + 1] = False
-        symbols = symbols[stays]
-    return symbols, np.concatenate(rules)
+    first, n = first_free(ids), len(ids)
+    # The last entry stands for both ends of the text.
+    symbols = np.append(ids.astype(np.int64), -1)
+    after, ahead = np.arange(1, n + 2, dtype=np.int32), np.arange(-1, n, dtype=np.int32)
+    rank_at = np.zeros(n + 1, np.int32)
+    numbers: dict[int, int] = {}
+    at, seen = np.arange(max(0, n - 1), dtype=np.int32), -1
+    while len(at):
+        left, right = symbols[at], symbols[after[at]]
+        pairs = left << 32 | right
+        free = np.ones(len(at), bool)
+        free[_overlapping(at, after, np.flatnonzero(left == right))] = False
+        counted = np.sort(pairs[free])
+        edges = np.flatnonzero(np.diff(counted, prepend=-1))
+        uses = np.diff(edges, append=len(counted))
+        often = uses >= LEAST_USES
+        frequent, uses = counted[edges[often]], uses[often]
+        if not len(frequent):
+            at = np.flatnonzero(symbols >= 0)[:-1].astype(np.int32)
+            if seen == len(at):
+                break
+            seen = len(at)
+            continue
+        place = _places(pairs, frequent)
+        stays = place >= 0
+        at, place, free = at[stays], place[stays], free[stays]
+        rank = np.empty(len(frequent), np.int32)
+        rank[np.lexsort((_slot(frequent), uses))] = np.arange(1, len(frequent) + 1)
+        own = rank[place] * free
+        rank_at[at] = own
+        wins = (own > rank_at[ahead[at]]) & (own > rank_at[after[at]])
+        rank_at[at] = 0
+        made = np.bincount(place[wins], minlength=len(frequent)) >= LEAST_USES
+        wins &= made[place]
+        number = np.zeros(len(frequent), np.int64)
+        number[made] = [first + numbers.setdefault(pair, len(numbers)) for pair in frequent[made].tolist()]
+        hits = at[wins]
+        gone = after[hits]
+        symbols[hits], symbols[gone] = number[place[wins]], -1
+        after[hits] = after[gone]
+        ahead[after[hits]] = hits
+        at = np.sort(np.concatenate([at[~wins], hits, ahead[hits]]))
+        at = at[(np.diff(at, prepend=-1) > 0) & (symbols[at] >= 0)]
+        at = at[after[at] < n]
+    pairs = np.array(list(numbers), np.int64)
+    return symbols[symbols >= 0].astype(np.uint32), np.stack([pairs >> 32, pairs & 0xFFFFFFFF], axis=1).astype(np.uint32)
 
 
 class Grammar:

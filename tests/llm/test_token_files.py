@@ -5,6 +5,8 @@ from __future__ import annotations
 import io
 import os
 import zlib
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -49,6 +51,22 @@ def test_documents_are_read_alone():
         assert stored.read(k).tolist() == docs[k].tolist()
 
 
+@pytest.mark.parametrize("ids", [[], [5], [5] * 1000, [1, 2, 3, 4] * 500, list(range(100)) * 40, None])
+def test_grammar_leaves_no_frequent_pair(ids):
+    if ids is None:
+        ids = np.random.default_rng(2).zipf(1.3, 60_000) % 500
+    ids = np.array(ids, "<u4")
+    symbols, rules = token_files.compress(ids)
+    first = token_files.first_free(ids)
+    assert token_files.Grammar(first, rules).expand(symbols).tolist() == ids.tolist()
+    assert len(np.unique(rules, axis=0)) == len(rules)
+    uses, last = Counter(), None
+    for pair in pairwise(symbols.tolist()):
+        last = pair if pair != last else None  # in a run of equal symbols every second pair overlaps
+        uses[pair] += last is not None
+    assert max(uses.values(), default=0) < token_files.LEAST_USES
+
+
 def test_files_follow_document_order(spark, scratch, library):
     rows = [(k * 7 % 100, text, k) for k, text in enumerate([*ODD, None])]
     docs = spark.createDataFrame(rows, "doc_id long, text string, start int")
