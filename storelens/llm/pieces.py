@@ -13,6 +13,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,8 @@ from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 SPACE = "▁"
 NORMAL, USER_DEFINED = 1, 4
 NO_PAIR = np.iinfo(np.int32).max
-#: Words whose ids a task remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+#: Memory for the ids of words after which a task starts afresh, and what a word takes besides its letters and ids.
+REMEMBERED_BYTES, WORD_BYTES = 128 << 20, 200
 #: Symbols that are merged in one go.
 SYMBOLS_AT_ONCE = 1 << 20
 
@@ -73,7 +74,11 @@ class PieceEncoder:
         #: Whether some pair falls into a slot; most pairs that no piece holds are told apart by this alone.
         self.likely = np.zeros(1 << 22, bool)
         self.likely[_slot(self.pair)] = True
+        #: Whether two characters may stand side by side in a piece. No merge crosses a place where they cannot.
+        self.beside = np.zeros(1 << 22, bool)
+        self.beside[_slot(np.array(sorted({ord(a) << 32 | ord(b) for p in scores for a, b in pairwise(p)}), np.int64))] = True
         self.known: dict[str, bytes] = {}
+        self.size = 0
 
     def _rank(self, at: np.ndarray, symbols: np.ndarray, word: np.ndarray, rank: np.ndarray, made: np.ndarray) -> None:
         """Set the rank of the pairs that start at ``at``, and the pieces they make."""
@@ -89,8 +94,12 @@ class PieceEncoder:
     def merge(self, words: list[str]) -> list[bytes]:
         """The ids of each word, as 32-bit integers; a word is taken to follow a space."""
         text = SPACE + SPACE.join(words)
-        symbols = self.symbol_of[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)]
-        word = np.repeat(np.arange(len(words)), [len(w) + 1 for w in words])
+        letters = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+        symbols = self.symbol_of[letters]
+        whole = np.repeat(np.arange(len(words)), [len(w) + 1 for w in words])
+        begins = np.ones(len(letters), bool)
+        begins[1:] = (whole[1:] != whole[:-1]) | ~self.beside[_slot(letters[:-1] << 32 | letters[1:])]
+        whole, word = whole[begins], np.cumsum(begins) - 1  # from here on, parts of words are merged on their own
         rank, made = np.empty(len(symbols), np.int64), np.zeros(len(symbols), np.int64)
         self._rank(np.arange(len(symbols)), symbols, word, rank, made)
         done = []
@@ -113,7 +122,7 @@ class PieceEncoder:
             self._rank(np.concatenate([left, left[left > 0] - 1]), symbols, word, rank, made)
         word, symbols = (np.concatenate(x) for x in zip(*done, strict=True))
         order = np.argsort(word, kind="stable")
-        return self._with_bytes(word[order], symbols[order], len(words))
+        return self._with_bytes(whole[word[order]], symbols[order], len(words))
 
     def _with_bytes(self, word: np.ndarray, symbols: np.ndarray, words: int) -> list[bytes]:
         """Cut the symbols by word, characters without a piece replaced by their UTF-8 bytes."""
@@ -148,12 +157,13 @@ class PieceEncoder:
         self._remember({w for t in texts if SPACE not in t for w in t.split(" ")})
 
     def _remember(self, words: set[str]) -> None:
-        new = words - self.known.keys()
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
+        if self.size > REMEMBERED_BYTES:
             self.known.clear()
-            new = words
-        for some in _by_length(list(new), SYMBOLS_AT_ONCE):
-            self.known.update(zip(some, self.merge(some), strict=True))
+            self.size = 0
+        for some in _by_length(list(words - self.known.keys()), SYMBOLS_AT_ONCE):
+            ids = self.merge(some)
+            self.known.update(zip(some, ids, strict=True))
+            self.size += sum(map(len, ids)) + 4 * sum(map(len, some)) + WORD_BYTES * len(some)
 
 
 def _slot(pairs: np.ndarray) -> np.ndarray:

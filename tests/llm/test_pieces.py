@@ -42,6 +42,22 @@ def test_random_texts(library, encoder):
         assert np.frombuffer(encoder.encode(text), "<i4").tolist() == library.encode(text), text
 
 
+def test_long_texts_without_spaces(library, encoder):
+    rng = random.Random(4)
+    for letters, n in (("abcdefghijklmnopqrstuvwxyz", 300_000), ([chr(c) for c in range(0x4E00, 0x9000)], 1_000_000), ("a", 100_000)):
+        text = "".join(rng.choices(letters, k=n))
+        assert np.frombuffer(encoder.encode(text), "<i4").tolist() == library.encode(text)
+
+
+def test_memory_for_words_is_bounded(library, monkeypatch):
+    monkeypatch.setattr(pieces, "REMEMBERED_BYTES", 3000)
+    encoder = pieces.PieceEncoder(MODEL)
+    for k in range(40):
+        text = f"often seen words, number {k} and {'long' * k} once"
+        assert np.frombuffer(encoder.encode(text), "<i4").tolist() == library.encode(text)
+    assert len(encoder.known) < 40
+
+
 def test_every_document_has_its_row(spark, library):
     rows = [(k, text, -1) for k, text in enumerate([*ODD, None, "twice", "twice"])]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids int")
