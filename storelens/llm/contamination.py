@@ -21,6 +21,8 @@ COVERED_WORDS, COVERED_CHANGES = 13, 2
 COMPARED_WORDS = 10
 #: Most item windows that are broadcast, about 200 bytes each; beyond it both sides are shuffled by hash, texts as the words around each window.
 BROADCAST_WINDOWS = 500_000
+#: Texts are cut into blocks of so many words, as each window carries the words of its block.
+BLOCK_WORDS = 128
 
 
 def words_of(text: Column) -> Column:
@@ -38,10 +40,23 @@ def mask_for(passage_words: int, changes: int) -> str:
     return "1" * max(1, math.ceil((passage_words - changes) / (changes + 1)))
 
 
-def windows(words: Column, mask: str) -> Column:
-    """The hashes of the windows that begin at every word."""
+def windows(words: Column, mask: str, first: Column, most: int | None = None) -> Column:
+    """The hashes of the windows that begin at every word from ``first`` on, or at ``most`` of them."""
     hashed = lambda at: F.xxhash64(*(F.get(words, at + k) for k, bit in enumerate(mask) if bit == "1"))
-    return F.when(F.size(words) >= len(mask), F.transform(F.sequence(F.lit(0), F.size(words) - len(mask)), hashed))
+    last = F.size(words) - len(mask)
+    within = last if most is None else F.least(last, first + most - 1)
+    return F.when(last >= first, F.transform(F.sequence(first, within), hashed))
+
+
+def blocks(texts: DataFrame, before: int, after: int) -> DataFrame:
+    """``texts`` cut into blocks of ``BLOCK_WORDS`` words, with up to ``before`` words ahead (``lead`` tells how many) and ``after`` behind."""
+
+    def block(at: Column) -> Column:
+        lead = F.least(at, F.lit(before))
+        return F.struct(lead.alias("lead"), F.slice("words", at - lead + 1, lead + BLOCK_WORDS + after).alias("words"))
+
+    starts = F.sequence(F.lit(0), F.size("words") - 1, F.lit(BLOCK_WORDS))
+    return texts.select("doc_id", F.inline(F.transform(starts, block)))
 
 
 def only_near(texts: DataFrame, before: int, after: int) -> DataFrame:
@@ -68,14 +83,17 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, passage_words: int
     items = items.select("item_id", "item_words", F.unhex(F.sha1(F.array_join("item_words", " "))).alias("wording"))
     names = items.select("item_id", "wording").distinct()
     items = items.dropDuplicates(["wording"])  # items with equal words are searched once
-    items = items.select("wording", "item_words", F.posexplode(windows(F.col("item_words"), mask)).alias("at", "hash"))
+    items = items.select("wording", "item_words", F.posexplode(windows(F.col("item_words"), mask, F.lit(0))).alias("at", "hash"))
     first = F.greatest(F.lit(0), F.col("at") - around)
     items = items.select(
         "wording", "hash", (F.col("at") - first).alias("lead"),
         F.slice("item_words", first + 1, F.lit(compared)).alias("near_item"),
     )
     texts = docs.select("doc_id", words_of(F.col("text")).alias("words"))
-    texts = texts.select("doc_id", "words", F.posexplode(windows(F.col("words"), mask)).alias("at", "hash"))
+    texts = blocks(texts, around, compared)
+    hashes = windows(F.col("words"), mask, F.col("lead"), BLOCK_WORDS)
+    texts = texts.select("doc_id", "words", "lead", F.posexplode(hashes).alias("at", "hash"))
+    texts = texts.select("doc_id", "words", (F.col("at") + F.col("lead")).alias("at"), "hash")
     if items.count() <= BROADCAST_WINDOWS:
         items = F.broadcast(items)
     else:

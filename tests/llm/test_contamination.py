@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from itertools import combinations
 
 from pyspark.sql import functions as F
@@ -46,6 +47,35 @@ def test_every_changed_passage_is_found_at_other_lengths_and_shares(spark):
         assert find_contamination(docs, items, length, similarity).count() == len(texts)
 
 
+def test_passages_anywhere_in_long_texts_equal_brute_force(spark):
+    rng = random.Random(6)
+    items = {k: [f"w{rng.randrange(400)}" for _ in range(rng.choice([13, 20, 45]))] for k in range(12)}
+    texts = {}
+    for doc in range(150):
+        words = [f"w{rng.randrange(400)}" for _ in range(rng.randrange(400))]
+        own = list(rng.choice(list(items.values())))
+        for _ in range(rng.randrange(5)):
+            own[rng.randrange(len(own))] = "other"
+        at = rng.randrange(len(words) + 1)
+        texts[doc] = words[:at] + own + words[at:]
+
+    def alike(text, item):
+        equal = lambda a, b: sum(x == y for x, y in zip(text[a : a + 13], item[b : b + 13], strict=True))
+        return any(equal(a, b) >= 0.8 * 13 for a in range(len(text) - 12) for b in range(len(item) - 12) if {text[a + k] == item[b + k] for k in range(3)} != {False})  # two changes leave one of three words
+
+    expected = {(d, i) for d, text in texts.items() for i, item in items.items() if alike(text, item)}
+    docs = spark.createDataFrame([(d, " ".join(t)) for d, t in texts.items()], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in items.items()], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in find_contamination(docs, benchmark).collect()} == expected and len(expected) > 50
+
+
+def test_a_text_of_a_million_words(spark):
+    item = " ".join(f"w{k}" for k in range(20))
+    long = spark.createDataFrame([(1, "some words " * 500_000 + item)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert [tuple(r) for r in find_contamination(long, benchmark).collect()] == [(1, 1, 20)]
+
+
 def test_large_benchmarks_shuffle_only_words_near_a_window(spark, monkeypatch):
     item = [f"w{k}" for k in range(40)]
     noise = [f"n{k}" for k in range(20_000)]
