@@ -17,7 +17,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from storelens.plans import analysis, catalog, customers, daily, dashboard_model, executive, finance, investor, marketing, operations
-from storelens.plans import products, publish, stored_views, visitors, website
+from storelens.plans import paths, privacy, products, publish, stored_views, visitors, website
 from storelens.session import work_dir
 from storelens.sources import bucketed, cleaning
 from storelens.sources.schemas import STOCK_LEVELS
@@ -442,7 +442,16 @@ def update_report_base(spark: SparkSession, tables_dir: str) -> DataFrame:
     return streams.active_visitors(spark, target)
 
 
+def expire_visitor_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    target = f"{_output_dir(spark, tables_dir, 'expired_ids')}/{uuid.uuid4().hex}"
+    return privacy.expire_visitor_ids(spark, load_tables(spark, tables_dir), target)
+
+
 # Customers and forecasts.
+def paths_to_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return paths.paths_to_order(load_tables(spark, tables_dir))
+
+
 def segment_at_purchase(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customers.segment_at_purchase(load_tables(spark, tables_dir))
 

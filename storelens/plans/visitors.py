@@ -166,18 +166,20 @@ def test_gains(t: StoreTables) -> DataFrame:
     )
 
 
-def page_flow(t: StoreTables) -> DataFrame:
-    """How often each page is followed by each other page of the session, or by none.
-
-    Pages are URLs without parameters, letter case and one closing slash.
-    """
+def page_views(t: StoreTables) -> DataFrame:
+    """Each pageview once, with its ``page``: the URL without parameters, letter case and one closing slash."""
     path = F.lower(F.substring_index("pageview_url", "?", 1))
     page = F.when(path.endswith("/") & (F.length(path) > 1), F.left(path, F.length(path) - 1)).otherwise(path)
-    views = (
+    return (
         t.website_pageviews.where(F.col("pageview_url").isNotNull())
         .select(SID, "created_at", "website_pageview_id", page.alias("page"))
         .distinct()
     )
+
+
+def page_flow(t: StoreTables) -> DataFrame:
+    """How often each page is followed by each other page of the session, or by none."""
+    views = page_views(t)
     steps = previous_in_group(views, SID, "created_at", "website_pageview_id", "page", "before")
     followed = steps.where(F.col("before").isNotNull()).select(F.col("before").alias("page"), F.col("page").alias("next_page"))
     left = views.groupBy(SID).agg(F.max_by("page", F.struct("created_at", "website_pageview_id")).alias("page"))
