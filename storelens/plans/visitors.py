@@ -166,15 +166,16 @@ def test_gains(t: StoreTables) -> DataFrame:
     )
 
 
-def page_views(t: StoreTables) -> DataFrame:
-    """Each pageview once, with its ``page``: the URL without parameters, letter case and one closing slash."""
+def stored_page_views(t: StoreTables) -> DataFrame:
+    """Each stored row of a pageview with its ``page``: the URL without parameters, letter case and one closing slash."""
     path = F.lower(F.substring_index("pageview_url", "?", 1))
     page = F.when(path.endswith("/") & (F.length(path) > 1), F.left(path, F.length(path) - 1)).otherwise(path)
-    return (
-        t.website_pageviews.where(F.col("pageview_url").isNotNull())
-        .select(SID, "created_at", "website_pageview_id", page.alias("page"))
-        .distinct()
-    )
+    return t.website_pageviews.where(F.col("pageview_url").isNotNull()).select(SID, "created_at", "website_pageview_id", page.alias("page"))
+
+
+def page_views(t: StoreTables) -> DataFrame:
+    """Each pageview once, with its ``page``."""
+    return stored_page_views(t).distinct()
 
 
 def page_flow(t: StoreTables) -> DataFrame:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from itertools import combinations
 
 import pytest
 from golden import build
+from pyspark.sql import functions as F
 from table_folders import data_dir
 
 from storelens.plans import paths
@@ -59,6 +61,18 @@ def test_a_crawler_has_the_paths_of_its_whole_session(spark):
     assert found["/c > /c > /b > /d"] == 3 and len(found) == 11
 
 
+def test_views_are_shuffled_once(spark):
+    """Made-up views, a third of them by one crawler: what stays on disk is a small multiple of their own size."""
+    session = F.when(F.col("id") % 3 == 0, F.lit(-1)).otherwise(F.floor(F.col("id") / 10)).alias("website_session_id")
+    at = F.timestamp_seconds(1_400_000_000 + F.col("id")).cast("timestamp_ntz").alias("created_at")
+    page_url = F.concat(F.lit("/page-of-the-shop-"), (F.hash("id") % 2).cast("string")).alias("pageview_url")
+    views = spark.range(300_000).select(F.col("id").alias("website_pageview_id"), at, session, page_url)
+    files = lambda: set(spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString("\n").split("\n"))
+    before = files()
+    assert paths_to_order(build(spark, {}).replace(website_pageviews=views), 0.9).count() > 1
+    assert sum(os.path.getsize(f) for f in files() - before if os.path.exists(f)) < 50 * 300_000
+
+
 def test_no_views_no_paths(spark):
     assert paths_to_order(build(spark, {"website_pageviews": []})).count() == 0
 
