@@ -26,6 +26,9 @@ DISK_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
+#: What a task of a loading job takes: rows after a shuffle, and bytes of the files that it reads.
+TASK_ROWS, TASK_BYTES = 1_000_000, "16m"
+
 
 def local_session(
     app_name: str = "storelens",
@@ -61,6 +64,17 @@ def stream_session(spark: SparkSession) -> SparkSession:
     return session
 
 
+def loading_session(spark: SparkSession, rows: int) -> SparkSession:
+    """A session with the settings of ``spark`` for a pass over ``rows`` rows, in tasks that do not grow with the table."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            session.conf.set(key, value)
+    session.conf.set("spark.sql.shuffle.partitions", max(int(spark.conf.get("spark.sql.shuffle.partitions")), rows // TASK_ROWS))
+    session.conf.set("spark.sql.files.maxPartitionBytes", TASK_BYTES)
+    return session
+
+
 def run_concurrently(tasks: Sequence[Callable[[], T]], parallelism: int = 8) -> list[T]:
     """Run independent Spark actions from a few driver threads, keeping their order.
 

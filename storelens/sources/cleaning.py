@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from storelens.session import run_concurrently
+from storelens.session import loading_session, run_concurrently
 from storelens.sources.schemas import TABLES
 from storelens.sources.tables import read_table
 
@@ -73,7 +73,8 @@ def write_clean_table(
     raw = read_table(spark, source_path, name)
     # Row counts of Parquet files come from their footers, not from a scan.
     rows_read = raw.count()
-    cleaned = cleaned_columns(name, raw)
+    # Dropping copies keeps a task's distinct rows in memory, so large tables get more tasks, not larger ones.
+    cleaned = cleaned_columns(name, read_table(loading_session(spark, rows_read), source_path, name))
     is_bad = bad_row(name)
     curated_path = f"{target_path.rstrip('/')}/{name}"
     quarantine_path = f"{target_path.rstrip('/')}/_quarantine/{name}"

@@ -7,6 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from storelens import session
 from storelens.sources import cleaning, schemas
 
 AT = datetime(2013, 1, 1, 12, 0)
@@ -67,3 +68,17 @@ def test_ingest_counts_and_curated_tables(spark, scratch):
     # Loading again replaces the curated tables instead of adding to them.
     cleaning.ingest_store_tables(spark, raw, target)
     assert spark.read.parquet(os.path.join(target, "website_sessions")).count() == 3
+
+
+def test_large_tables_are_cleaned_in_more_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 50, raising=False)
+    write_raw(spark, scratch, "website_pageviews", [(k // 2, AT, k // 2, f"/{k // 2}") for k in range(2000)])
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        curated, counts = cleaning.write_clean_table(spark, scratch, os.path.join(scratch, "curated"), "website_pageviews")
+    finally:
+        spark.conf.set(coalesce, before)
+    assert counts["rows_written"] == counts["duplicates_dropped"] == 1000
+    assert len(curated.inputFiles()) > 30
