@@ -8,9 +8,10 @@ per-session aggregates and the joins on the stored buckets and skips those
 shuffles on every later report.
 
 Each table is hash-partitioned into as many partitions as buckets before
-the write, so each task writes exactly one file per bucket. Without this,
-every writing task would write a file into every bucket (tasks x buckets
-files). The other four tables are written as plain catalog tables.
+the write, so a bucket is one file. Without this, every writing task would
+write a file into every bucket (tasks x buckets files). Spark's adaptive
+execution shares a bucket too large for one task among several, each of which
+writes a file of it. The other four tables are written as plain catalog tables.
 """
 
 from __future__ import annotations
@@ -48,7 +49,7 @@ def write_bucketed_tables(
         table = f"{database}.{TABLES[name][0]}"
         if name in SESSION_KEYED:
             (
-                df.repartition(buckets, F.col(SESSION_KEY))
+                df.hint("rebalance", buckets, F.col(SESSION_KEY))
                 .write.mode("overwrite")
                 .format("parquet")
                 .bucketBy(buckets, SESSION_KEY)
