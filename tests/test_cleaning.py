@@ -82,3 +82,19 @@ def test_large_tables_are_cleaned_in_more_tasks(spark, scratch, monkeypatch):
         spark.conf.set(coalesce, before)
     assert counts["rows_written"] == counts["duplicates_dropped"] == 1000
     assert len(curated.inputFiles()) > 30
+
+
+def test_every_large_table_is_loaded_in_more_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 50, raising=False)
+    for name in schemas.TABLES:
+        write_raw(spark, scratch, name, [])
+    write_raw(spark, scratch, "website_sessions", [(k // 2, AT, k // 2, 0, *[None] * 5) for k in range(2000)])
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        counts = {r.table_name: r for r in cleaning.ingest_store_tables(spark, scratch, os.path.join(scratch, "curated")).collect()}
+    finally:
+        spark.conf.set(coalesce, before)
+    assert counts["website_sessions"].rows_written == counts["website_sessions"].duplicates_dropped == 1000
+    assert len(spark.read.parquet(os.path.join(scratch, "curated", "website_sessions")).inputFiles()) > 30
