@@ -10,9 +10,9 @@ from __future__ import annotations
 import gc
 import json
 import os
+import string
 import uuid
 import zlib
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import pairwise
@@ -20,6 +20,7 @@ from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,14 +34,59 @@ FILE_IDS = 1 << 22
 #: Uses that a rule needs at least.
 LEAST_USES = 32
 SLOTS_BITS = 20
+PLACES_AT_ONCE = 1 << 18
 BLOCK_SYMBOLS = 1 << 16
 #: Memory for the ids of words after which a task begins a new generation, and what a word takes besides its letters.
 REMEMBERED_BYTES, WORD_BYTES = 96 << 20, 200
 #: How byte-level tokenizers split a text, and the letter that stands for each byte: itself, or another if it cannot be printed.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-MARKS = frozenset(".,;:!?")
 BYTE_LETTERS = np.arange(256, dtype="<u4")
 BYTE_LETTERS[[b for b in range(256) if not chr(b).isprintable() or b == 32]] = np.arange(256, 324)
+#: Bytes that no text has in UTF-8. They stand between words, and between the parts of a word, when the model gets many words at once.
+WORD_GAP, PART_GAP = b"\xff", b"\xfe"
+WORDS_AT_ONCE = 512
+
+
+def _borders(before: bytes, behind: bytes) -> np.ndarray:
+    """For each pair of neighbouring bytes, as one number: whether it is one of ``before`` with one of ``behind``."""
+    found = np.zeros((256, 256), bool)
+    found[np.ix_(list(before), list(behind))] = True
+    return found.ravel()
+
+
+#: Where parts end for certain: before a space, and where the kind of character changes. Only ASCII counts, as other characters can
+#: be letters or white space, and an apostrophe can belong to the letters behind it; what is left is split later.
+LETTERS, DIGITS, BREAKS = string.ascii_letters.encode(), string.digits.encode(), b"\t\n\v\f\r"
+SIGNS = string.punctuation.replace("'", "").encode()
+ENDS = (
+    _borders(bytes(range(256)), b" ") | _borders(LETTERS, DIGITS + SIGNS + BREAKS + b"'") | _borders(DIGITS, LETTERS + SIGNS + BREAKS + b"'")
+    | _borders(SIGNS, LETTERS + DIGITS + BREAKS) | _borders(b"'", BREAKS)
+)
+#: Only after a single line break, since the last one of several is a part of its own.
+AFTER_BREAK = _borders(BREAKS, LETTERS + DIGITS + SIGNS + b"'")
+
+
+def _word_places(octets: np.ndarray) -> np.ndarray:
+    """For each byte of texts in UTF-8, and for their end, whether a word begins there."""
+    pairs = octets[:-1].astype(np.uint16) << 8 | octets[1:]
+    found = np.zeros(len(octets) + 1, bool)
+    found[1:-1] = ENDS[pairs]
+    found[2:-1] |= ENDS[pairs[:-1]] & AFTER_BREAK[pairs[1:]]
+    return found
+
+
+def _parted(word: str) -> bytes:
+    """The word in UTF-8, with gaps where the tokenizer splits it."""
+    letters = word[1:] if word[:1] == " " else word
+    if letters.isalpha():
+        return word.encode()
+    return PART_GAP.join([part.encode() for part in SPLIT.findall(word)])
+
+
+def _spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The places ``start``, ``start + 1`` and so on of each stretch, one stretch after the other."""
+    ends = np.cumsum(lengths)
+    return np.repeat(starts - (ends - lengths), lengths) + np.arange(ends[-1] if len(ends) else 0)
 
 
 class WordEncoder:
@@ -56,11 +102,16 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         rules = json.loads(self.tokenizer.to_str())
-        splitter = rules["pre_tokenizer"] or {}
+        splitter, model = rules["pre_tokenizer"] or {}, rules["model"]
+        gaps = [chr(BYTE_LETTERS[gap[0]]) for gap in (WORD_GAP, PART_GAP)]
         self.by_word = (
             splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
-            and rules["normalizer"] is None and not rules["truncation"] and not rules["padding"]
+            and rules["normalizer"] is None and not rules["truncation"] and not rules["padding"] and model["type"] == "BPE"
+            and not any(map(model.get, ("dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix")))
+            # A gap is a token that never joins others.
+            and all(gap in model["vocab"] and sum(gap in token for token in model["vocab"]) == 1 for gap in gaps)
         )
+        self.word_gap, self.part_gap = (model["vocab"][gap] for gap in gaps) if self.by_word else (None, None)
         self.model = self.tokenizer.model
         #: Ids by word; None where they depend on the next word. Words of the last generation move on when they are met again.
         self.known: dict[str, bytes | None] = {}
@@ -70,48 +121,33 @@ class WordEncoder:
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _merge(self, parts: list[str]) -> Iterator[bytes]:
-        """The ids of parts that the tokenizer does not split further, from the library's model."""
-        octets = [part.encode() for part in parts]
-        ends = np.cumsum([0, *map(len, octets)]).tolist()
-        letters = BYTE_LETTERS[np.frombuffer(b"".join(octets), np.uint8)].tobytes().decode("utf-32-le")
-        ids, cuts = array("I"), [0]
-        for a, b in pairwise(ends):
-            ids.extend([token.id for token in self.model.tokenize(letters[a:b])])
-            cuts.append(4 * len(ids))
-        flat = np.array(ids, "<u4").tobytes()
-        return (flat[a:b] for a, b in pairwise(cuts))
-
-    def _learn(self, words: set[str]) -> None:
-        """Remember the ids of all ``words``."""
+    def _merge(self, words: list[str]) -> Iterator[bytes]:
+        """The ids of words from the library's model, which gets many words at a time."""
+        for k in range(0, len(words), WORDS_AT_ONCE):
+            octets = WORD_GAP.join([*map(_parted, words[k : k + WORDS_AT_ONCE]), b""])
+            letters = BYTE_LETTERS[np.frombuffer(octets, np.uint8)].tobytes().decode("utf-32-le")
+            ids = np.array([token.id for token in self.model.tokenize(letters)], "<u4")
+            ids = ids[ids != self.part_gap]
+            ends, flat = (4 * np.flatnonzero(ids == self.word_gap)).tolist(), ids.tobytes()
+            yield from [flat[a:b] for a, b in zip([0, *[end + 4 for end in ends]], ends, strict=False)]
+
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of all ``words``, which differ."""
         if self.size > REMEMBERED_BYTES:
             self.before, self.known, self.size = self.known, {}, 0
-        new = words - self.known.keys()
-        again = new & self.before.keys()
-        self.known.update(zip(again, map(self.before.__getitem__, again), strict=True))
+        new = [w for w in words if w not in self.known]
         self.size += sum(map(len, new)) + WORD_BYTES * len(new)
-        new -= again
-        several = {}
-        for w in new:
-            letters = w[1:] if w[:1] == " " else w
-            if letters.isalpha():
-                continue
-            if letters[-1:] in MARKS and letters[:-1].isalpha():
-                several[w] = w[:-1], w[-1]
-            elif w[:1] == " " and w[1:2].strip() == "":
-                self.known[w] = None
-            else:
-                several[w] = SPLIT.findall(w)
-        parts = new - several.keys()
-        parts.update(*several.values())
-        parts = list(parts - self.known.keys())
-        self.known.update(zip(parts, self._merge(parts), strict=True))
-        for w, own in several.items():
-            self.known[w] = b"".join(map(self.known.__getitem__, own))
+        if self.before:
+            self.known.update((w, self.before[w]) for w in new if w in self.before)
+            new = [w for w in new if w not in self.before]
+        if unsure := {w for w in new if w[:2].isspace() and w[0] == " "}:
+            self.known.update(dict.fromkeys(unsure))
+            new = [w for w in new if w not in unsure]
+        self.known.update(zip(new, self._merge(new), strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as 32-bit little-endian integers."""
-        # Millions of words are held for a moment; looking for cycles among them finds nothing and takes an eighth of the time.
+        # Many words are held for a moment; looking for cycles among them finds nothing and takes an eighth of the time.
         collecting = gc.isenabled()
         gc.disable()
         try:
@@ -121,16 +157,28 @@ class WordEncoder:
                 gc.enable()
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        whole = [not self.by_word or "\0" in t or any(map(t.__contains__, self.special)) for t in texts]
-        cut = [[] if w else t.replace(" ", "\0 ").split("\0") for t, w in zip(texts, whole, strict=True)]
-        self._learn({w for some in cut for w in some})
-        found = []
-        for text, some, as_one in zip(texts, cut, whole, strict=True):
-            try:
-                found.append(self._whole(text) if as_one else b"".join(map(self.known.__getitem__, some)))
-            except TypeError:  # a word has no ids of its own
-                found.append(self._whole(text))
-        return found
+        whole = np.array([not self.by_word or "\0" in t or any(map(t.__contains__, self.special)) for t in texts], bool)
+        octets = [b"" if w else t.encode() for t, w in zip(texts, whole.tolist(), strict=True)]
+        text_at, data = np.cumsum([0, *map(len, octets)]), b"".join(octets)
+        begins = _word_places(np.frombuffer(data, np.uint8))
+        begins[text_at] = True
+        places = np.flatnonzero(begins)
+        first_word = np.searchsorted(places, text_at)
+        coded = pa.LargeStringArray.from_buffers(len(places) - 1, pa.py_buffer(places), pa.py_buffer(data)).dictionary_encode()
+        word_at, distinct = coded.indices.to_numpy(), coded.dictionary
+        # One long string is far faster to hand over than many short ones.
+        joined = pc.binary_join(pa.LargeListArray.from_arrays([0, len(distinct)], distinct), pa.scalar("\0", pa.large_string()))
+        words = joined[0].as_py().split("\0")[: len(distinct)]
+        self._learn(words)
+        known = list(map(self.known.__getitem__, words))
+        # A word without ids of its own needs the whole text.
+        open_at = np.flatnonzero(np.array([ids is None for ids in known], bool)[word_at])
+        whole[np.searchsorted(first_word, open_at, "right") - 1] = True
+        sizes = np.array([len(ids or b"") // 4 for ids in known], np.int64)
+        lengths = sizes[word_at]
+        flat = np.frombuffer(b"".join(filter(None, known)), "<u4")[_spread((np.cumsum(sizes) - sizes)[word_at], lengths)].tobytes()
+        ends = (4 * np.append(0, np.cumsum(lengths))[first_word]).tolist()
+        return [self._whole(t) if w else flat[a:b] for t, w, (a, b) in zip(texts, whole.tolist(), pairwise(ends), strict=True)]
 
 
 @lru_cache(maxsize=2)
@@ -147,6 +195,14 @@ def _slot(pairs: np.ndarray) -> np.ndarray:
     return ((pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOTS_BITS)).view(np.int64)
 
 
+def _crowded(symbols: np.ndarray, after: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Those of the places ``at`` whose pair shares a slot with so many that it can be frequent; most rare pairs need no sorting."""
+    blocks = [at[k : k + PLACES_AT_ONCE] for k in range(0, len(at), PLACES_AT_ONCE)]
+    slots = [_slot(symbols[own] << 32 | symbols[after[own]]).astype(np.int32) for own in blocks]
+    crowded = sum(np.bincount(own, minlength=1 << SLOTS_BITS) for own in slots) >= LEAST_USES
+    return np.concatenate([own[np.flatnonzero(crowded[slot])] for own, slot in zip(blocks, slots, strict=True)])
+
+
 def _places(pairs: np.ndarray, known: np.ndarray) -> np.ndarray:
     """Where each pair stands in the sorted list ``known``; -1 if it does not."""
     table = np.full(1 << SLOTS_BITS, -1, np.int32)
@@ -182,10 +238,10 @@ def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     numbers: dict[int, int] = {}
     at, seen = np.arange(max(0, n - 1), dtype=np.int32), -1
     while len(at):
-        left, right = symbols[at], symbols[after[at]]
-        pairs = left << 32 | right
+        at = _crowded(symbols, after, at)
+        pairs = symbols[at] << 32 | symbols[after[at]]
         free = np.ones(len(at), bool)
-        free[_overlapping(at, after, np.flatnonzero(left == right))] = False
+        free[_overlapping(at, after, np.flatnonzero(pairs >> 32 == pairs & 0xFFFFFFFF))] = False
         counted = np.sort(pairs[free])
         edges = np.flatnonzero(np.diff(counted, prepend=-1))
         uses = np.diff(edges, append=len(counted))
@@ -198,7 +254,7 @@ def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             seen = len(at)
             continue
         place = _places(pairs, frequent)
-        stays = place >= 0
+        stays = np.flatnonzero(place >= 0)
         at, place, free = at[stays], place[stays], free[stays]
         rank = np.empty(len(frequent), np.int32)
         rank[np.lexsort((_slot(frequent), uses))] = np.arange(1, len(frequent) + 1)
@@ -215,8 +271,9 @@ def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         symbols[hits], symbols[gone] = number[place[wins]], -1
         after[hits] = after[gone]
         ahead[after[hits]] = hits
-        at = np.sort(np.concatenate([at[~wins], hits, ahead[hits]]))
-        at = at[(np.diff(at, prepend=-1) > 0) & (symbols[at] >= 0)]
+        turn = np.zeros(n + 1, bool)
+        turn[at], turn[ahead[hits]], turn[gone], turn[-1] = True, True, False, False
+        at = np.flatnonzero(turn).astype(np.int32)
         at = at[after[at] < n]
     pairs = np.array(list(numbers), np.int64)
     return symbols[symbols >= 0].astype(np.uint32), np.stack([pairs >> 32, pairs & 0xFFFFFFFF], axis=1).astype(np.uint32)
@@ -236,10 +293,7 @@ class Grammar:
         self.starts = np.cumsum(self.lengths) - self.lengths
 
     def expand(self, symbols: np.ndarray) -> np.ndarray:
-        lengths = self.lengths[symbols]
-        ends = np.cumsum(lengths)
-        shift = self.starts[symbols] - (ends - lengths)
-        return self.ids[np.repeat(shift, lengths) + np.arange(ends[-1] if len(ends) else 0)]
+        return self.ids[_spread(self.starts[symbols], self.lengths[symbols])]
 
 
 def write_file(out: BinaryIO, doc_ids: list[int], ids: list[bytes]) -> None:

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import io
 import os
+import random
 import zlib
 from collections import Counter
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pytest
@@ -29,6 +30,22 @@ def test_words_alone_give_the_ids_of_whole_texts(library):
     assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [library(text) for text in ODD]
 
 
+def test_any_neighbours_give_the_ids_of_whole_texts(library):
+    rng = random.Random(5)
+    pieces = ["a", "th", "The", "'", "'s", "'ll", " ", " ", " ", " x", "\n", "\n\n", "\t", "\r\n", ".", "!", "$$", "5", "707", "é", "漢", "\xa0", "…", "\x1c", "🙂", "²"]
+    texts = ["".join(rng.choices(pieces, k=rng.randint(0, 12))) for _ in range(5000)]
+    found = token_files.WordEncoder(FILE).encode(texts)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [library(text) for text in texts]
+
+
+def test_words_are_learnt_once_whatever_stands_beside_them(library):
+    words = ["".join(letters) for letters in product("abcde", repeat=2)]
+    texts = [f"so {a}.\n{b}, {a}$" for a in words for b in words]
+    encoder = token_files.WordEncoder(FILE)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == [library(text) for text in texts]
+    assert len(encoder.known) < 3 * len(words)
+
+
 def test_words_outlive_a_generation(library, monkeypatch):
     monkeypatch.setattr(token_files, "REMEMBERED_BYTES", 2000)
     encoder = token_files.WordEncoder(FILE)
