@@ -26,7 +26,7 @@ DISK_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
-#: What a task of a loading job takes: rows after a shuffle, and bytes of the files that it reads.
+#: What a task of a loading job takes: rows after a shuffle, and bytes of the files or small partitions that it reads.
 TASK_ROWS, TASK_BYTES = 1_000_000, "16m"
 
 
@@ -71,7 +71,8 @@ def loading_session(spark: SparkSession, rows: int) -> SparkSession:
         if spark.conf.isModifiable(key):
             session.conf.set(key, value)
     session.conf.set("spark.sql.shuffle.partitions", max(int(spark.conf.get("spark.sql.shuffle.partitions")), rows // TASK_ROWS))
-    session.conf.set("spark.sql.files.maxPartitionBytes", TASK_BYTES)
+    for key in ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"):
+        session.conf.set(key, TASK_BYTES)
     return session
 
 

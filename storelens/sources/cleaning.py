@@ -48,6 +48,15 @@ def bad_row(name: str) -> Column:
     return F.col(schema.fields[0].name).isNull() | F.col(time_column).isNull()
 
 
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """The rows of ``df`` without exact copies.
+
+    Rows are dealt out before copies are dropped. A task that reads a file has
+    to take a whole row group, however large, and would keep its rows in memory.
+    """
+    return df.repartition(*df.columns).distinct()
+
+
 @dataclass(frozen=True)
 class CleanResult:
     good: DataFrame
@@ -58,7 +67,7 @@ def clean_table(name: str, df: DataFrame) -> CleanResult:
     """Split a cleaned table into distinct good rows and bad rows."""
     cleaned = cleaned_columns(name, df)
     is_bad = bad_row(name)
-    return CleanResult(good=cleaned.where(~is_bad).distinct(), quarantined=cleaned.where(is_bad))
+    return CleanResult(good=distinct_rows(cleaned.where(~is_bad)), quarantined=cleaned.where(is_bad))
 
 
 def write_clean_table(
@@ -79,7 +88,7 @@ def write_clean_table(
     curated_path = f"{target_path.rstrip('/')}/{name}"
     quarantine_path = f"{target_path.rstrip('/')}/_quarantine/{name}"
     cleaned.where(is_bad).write.mode("overwrite").parquet(quarantine_path)
-    cleaned.where(~is_bad).distinct().write.mode("overwrite").parquet(curated_path)
+    distinct_rows(cleaned.where(~is_bad)).write.mode("overwrite").parquet(curated_path)
     quarantined = spark.read.schema(schema).parquet(quarantine_path).count()
     curated = spark.read.schema(schema).parquet(curated_path)
     written = curated.count()

@@ -49,6 +49,15 @@ def test_clean_table_splits_good_and_bad(spark):
     assert result.quarantined.count() == 2
 
 
+def test_copies_are_dropped_after_rows_are_dealt_out(spark, scratch):
+    write_raw(spark, scratch, "website_sessions", RAW_SESSIONS)
+    rows = cleaning.distinct_rows(spark.read.parquet(os.path.join(scratch, "website_sessions.parquet")))
+    assert rows.count() == 6
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert plan.rindex("HashAggregate") < plan.index("Exchange")
+
+
 def test_ingest_counts_and_curated_tables(spark, scratch):
     raw = os.path.join(scratch, "raw")
     empty = {name: [] for name in schemas.TABLES}
