@@ -21,6 +21,11 @@ orders stands for six joined rows. Distinct counts become sums, because an
 order id belongs to one session and a refund id to one order (rows equal in
 their key are copies). Results are identical to the literal join-then-aggregate
 form, which the tests check against SQL written that way.
+
+A run of many reports can join once: :func:`sessions_with_orders` and
+:func:`orders_with_refunds` keep every stored row and add the joined aggregates
+as columns. Given such a table, :func:`session_orders` and :func:`order_refunds`
+take the aggregates from it.
 """
 
 from __future__ import annotations
@@ -32,10 +37,19 @@ from storelens.functions import measures as M
 
 SID = "website_session_id"
 
+#: What :func:`orders_per_session` and :func:`refunds_per_order` add up for each key.
+ORDER_TOTALS = ("order_rows", "order_id_rows", "distinct_orders", "order_price_sum", "order_price_rows")
+REFUND_TOTALS = ("refund_rows", "distinct_refunds", "refund_amount")
+
 
-def _keyed(df: DataFrame, key: str, attrs: list[Column | str], rows: Column, rows_alias: str) -> DataFrame:
-    """One row per distinct (key, attrs), with ``rows`` counting its stored copies."""
-    return df.groupBy(F.col(key), *attrs).agg(rows.alias(rows_alias))
+def _keyed(
+    df: DataFrame, key: str, attrs: list[Column | str], rows: Column, rows_alias: str, totals: tuple[str, ...] = ()
+) -> DataFrame:
+    """One row per distinct (key, attrs), with ``rows`` counting its stored copies.
+
+    ``totals`` are columns to keep that are the same on all rows of a key.
+    """
+    return df.groupBy(F.col(key), *attrs).agg(rows.alias(rows_alias), *[F.max(c).alias(c) for c in totals])
 
 
 def per_key_with_distinct(df: DataFrame, key: str, inner: str, inner_aggs, outer_aggs) -> DataFrame:
@@ -92,6 +106,11 @@ def orders_once_per_session(orders: DataFrame) -> DataFrame:
     )
 
 
+def sessions_with_orders(sessions: DataFrame, orders: DataFrame) -> DataFrame:
+    """Every stored session row with the order aggregates of its session, NULL without orders."""
+    return sessions.join(orders_per_session(orders), SID, "left")
+
+
 def session_orders(sessions: DataFrame, orders: DataFrame, *attrs: Column | str) -> DataFrame:
     """One row per distinct session with its order aggregates (left join).
 
@@ -102,6 +121,8 @@ def session_orders(sessions: DataFrame, orders: DataFrame, *attrs: Column | str)
     measures over the literal joined rows.
     """
     # Session measures count rows with a non-NULL session id, as COUNT(id) does.
+    if set(ORDER_TOTALS) <= set(sessions.columns):
+        return _keyed(sessions, SID, list(attrs), F.count(SID), "session_rows", ORDER_TOTALS)
     left = _keyed(sessions, SID, list(attrs), F.count(SID), "session_rows")
     return left.join(orders_per_session(orders), SID, "left")
 
@@ -148,6 +169,11 @@ def refunds_per_order(refunds: DataFrame) -> DataFrame:
     )
 
 
+def orders_with_refunds(orders: DataFrame, refunds: DataFrame) -> DataFrame:
+    """Every stored order row with the refund aggregates of its order, NULL without refunds."""
+    return orders.join(refunds_per_order(refunds), "order_id", "left")
+
+
 def order_refunds(orders: DataFrame, refunds: DataFrame, *attrs: Column | str) -> DataFrame:
     """One row per distinct order with its refund aggregates (left join).
 
@@ -157,6 +183,8 @@ def order_refunds(orders: DataFrame, refunds: DataFrame, *attrs: Column | str) -
     refunds).
     """
     # Every stored order row joins, so copies are counted whatever their id.
+    if set(REFUND_TOTALS) <= set(orders.columns):
+        return _keyed(orders, "order_id", list(attrs), F.count(F.lit(1)), "order_rows", REFUND_TOTALS)
     left = _keyed(orders, "order_id", list(attrs), F.count(F.lit(1)), "order_rows")
     return left.join(refunds_per_order(refunds), "order_id", "left")
 
@@ -179,8 +207,8 @@ def distinct_refunds() -> Column:
     return F.coalesce(F.col("distinct_refunds"), F.lit(0))
 
 
-def pageviews_per_session(pageviews: DataFrame) -> DataFrame:
-    """Page aggregates per non-NULL session id.
+def pageviews_per_session(pageviews: DataFrame, *more: Column) -> DataFrame:
+    """Page aggregates per non-NULL session id, and those of ``more``.
 
     ``pageview_rows`` counts rows with a non-NULL pageview id, copies
     included; ``first_page_time`` is the earliest view; ``smallest_url`` the
@@ -197,7 +225,6 @@ def pageviews_per_session(pageviews: DataFrame) -> DataFrame:
         .groupBy(SID)
         .agg(
             F.count("website_pageview_id").alias("pageview_rows"),
-            F.count_distinct("website_pageview_id").alias("distinct_pageviews"),
             F.min("created_at").alias("first_page_time"),
             F.min(url).alias("smallest_url"),
             M.entry_url(F.min_by(url, first_key)).alias("entry_page"),
@@ -206,6 +233,7 @@ def pageviews_per_session(pageviews: DataFrame) -> DataFrame:
             F.bool_or(M.is_checkout(url)).alias("saw_checkout"),
             F.bool_or(M.is_completed(url)).alias("saw_completed"),
             F.bool_or(url == M.PRODUCTS_URL).alias("saw_products_listing"),
+            *more,
         )
     )
 

@@ -30,7 +30,8 @@ def session_facts(t: StoreTables) -> DataFrame:
         sessions.select(SID, "created_at", "user_id", "device_type", M.resolved_channel().alias("channel"))
         .distinct()
     )
-    pages = facts.pageviews_per_session(t.website_pageviews).select(SID, "distinct_pageviews", "entry_page")
+    distinct = F.count_distinct("website_pageview_id").alias("distinct_pageviews")
+    pages = facts.pageviews_per_session(t.website_pageviews, distinct).select(SID, "distinct_pageviews", "entry_page")
     orders = facts.orders_once_per_session(t.store_orders)
     pageviews = F.coalesce(F.col("distinct_pageviews"), F.lit(0))
     return (

@@ -9,16 +9,24 @@ reports, so an interrupted run can be finished without rewriting anything.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
+from dataclasses import replace
 from functools import partial
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from storelens.operators import facts
 from storelens.plans.catalog import DASHBOARDS, REPORTS, report, report_counts
 from storelens.session import run_concurrently
 from storelens.sources.tables import StoreTables
 
 _DONE = "_done"
 
+#: Reports that need no join and read the files, since they use one shuffle twice and Spark repeats it for stored rows.
+_UNJOINED = ("visit_gaps",)
+
 
 def hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -72,6 +80,25 @@ def publish_dashboard(spark: SparkSession, tables: StoreTables, dashboard: str,
     return publish_reports(spark, tables, DASHBOARDS[dashboard], target)
 
 
+@contextmanager
+def joined_once(tables: StoreTables, parallelism: int = 8) -> Iterator[StoreTables]:
+    """The tables with the joins that most reports share already made, for as long as the block runs.
+
+    Sessions carry their orders' totals and orders their refunds'. The page
+    aggregates of sessions are stored as well, and Spark reads them wherever a
+    report asks for the same ones. All three lie on the executors' disks, not in memory.
+    """
+    sessions = facts.sessions_with_orders(tables.website_sessions, tables.store_orders)
+    orders = facts.orders_with_refunds(tables.store_orders, tables.order_item_refunds)
+    stored = [df.persist(StorageLevel.DISK_ONLY) for df in (sessions, orders, facts.pageviews_per_session(tables.website_pageviews))]
+    try:
+        run_concurrently([df.count for df in stored], parallelism)  # reports that start together would each compute them
+        yield replace(tables, website_sessions=sessions, store_orders=orders)
+    finally:
+        for df in stored:
+            df.unpersist()
+
+
 def publish_all_reports(
     spark: SparkSession, tables: StoreTables, target: str, parallelism: int = 8
 ) -> DataFrame:
@@ -83,13 +110,15 @@ def publish_all_reports(
     """
 
     version = input_version(spark, tables)
-
-    def publish_one(name: str) -> int:
-        if not _is_done(spark, target, name, version):
-            write_report(spark, tables, name, target)
-            _mark_done(spark, target, name, version)
-        return spark.read.parquet(f"{target.rstrip('/')}/{name}").count()
-
-    names = list(REPORTS)
-    counts = run_concurrently([partial(publish_one, n) for n in names], parallelism)
-    return report_counts(spark, list(zip(names, counts)))
+    pending = [name for name in REPORTS if not _is_done(spark, target, name, version)]
+
+    def publish_one(joined: StoreTables, name: str) -> int:
+        if name not in pending:
+            return spark.read.parquet(f"{target.rstrip('/')}/{name}").count()
+        rows = write_report(spark, tables if name in _UNJOINED else joined, name, target)
+        _mark_done(spark, target, name, version)
+        return rows
+
+    with joined_once(tables, parallelism) if len(pending) > 1 else nullcontext(tables) as joined:
+        counts = run_concurrently([partial(publish_one, joined, n) for n in REPORTS], parallelism)
+    return report_counts(spark, list(zip(REPORTS, counts)))
