page_flow: shuffle the pageviews once instead of three times

Symptom: page_flow shuffled several times what it read, as every step dealt out all views again.
Evidence: over 0.08 GB of pageviews it wrote 609 MB of shuffle data: to drop copies, to put each minute of a session in order, to link the minutes and to find each session's last view.
Fix: views are dealt out by session and hour once; copies are dropped and views put in order from the same rows, and only one row for each session and hour is shuffled again. Looking for the next page instead of the previous one gives the last views without a step of their own.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1010 -> 518 s, shuffle 6.34 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 32 -> 11 s, peak JVM execution memory of a task 638 -> 302 MB; at 6 GB of input CPU 4157 -> 1960 s, shuffle 38.68 -> 14.78 GB, spill 0.00 -> 0.00 GB, read 4.52 -> 4.52 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 604 -> 269 MB; with hot keys, at 1 GB of input CPU 946 -> 559 s, shuffle 5.99 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 638 -> 306 MB.

@@ -30,21 +30,32 @@ def hour_slice(order_time: str) -> Column:
     return F.unix_date(F.to_date(order_time)).cast("long") * 24 + F.hour(order_time)
 
 
-def previous_in_group(df: DataFrame, group: str, order_time: str, order_tiebreak: str, value: str, out: str) -> DataFrame:
+def time_order(*columns: str, latest_first: bool = False) -> list[Column]:
+    """The order of a group's rows in time, NULL counting as earliest."""
+    return [F.desc_nulls_last(c) if latest_first else F.asc_nulls_first(c) for c in columns]
+
+
+def previous_in_group(
+    df: DataFrame, group: str, order_time: str, order_tiebreak: str, value: str, out: str,
+    cut: str | None = None, latest_first: bool = False,
+) -> DataFrame:
     """Add ``out``: ``value`` of the previous row of the same ``group``.
 
     Rows are ordered by (``order_time``, ``order_tiebreak``) within a group, NULL
-    groups forming one group. No task holds more of a group than one minute. Both
+    groups forming one group. With ``latest_first`` the order is reversed, so ``out`` is of
+    the next row in time. No task holds more of a group than one minute, or one value of ``cut``,
+    a column of ``df`` that grows with time: rows that are already dealt out by it are not shuffled again. Both
     parts of the result come from the same shuffled rows, so the table is read once.
     """
-    minute = hour_slice(order_time) * 60 + F.minute(order_time)
-    within = Window.partitionBy(group, "_minute").orderBy(F.asc_nulls_first(order_time), F.asc_nulls_first(order_tiebreak))
+    sliced = df.withColumn("_slice", hour_slice(order_time) * 60 + F.minute(order_time)) if cut is None else df
+    cut = cut or "_slice"
+    within = Window.partitionBy(group, cut).orderBy(*time_order(order_time, order_tiebreak, latest_first=latest_first))
     whole = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    placed = df.withColumn("_minute", minute).withColumns(
+    placed = sliced.withColumns(
         {out: F.lag(value).over(within), "_at": F.row_number().over(within), "_left": F.last(value).over(whole)}
     )
-    minutes = Window.partitionBy(group).orderBy(F.asc_nulls_first("_minute"))
-    first = placed.where("_at = 1").withColumn(out, F.lag("_left").over(minutes))
+    slices = Window.partitionBy(group).orderBy(*time_order(cut, latest_first=latest_first))
+    first = placed.where("_at = 1").withColumn(out, F.lag("_left").over(slices))
     return placed.where("_at > 1").select(*df.columns, out).unionByName(first.select(*df.columns, out))
 
 

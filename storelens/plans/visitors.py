@@ -19,7 +19,7 @@ from pyspark.sql.types import DoubleType
 
 from storelens.functions import measures as M
 from storelens.operators import facts
-from storelens.operators.ordered import hour_slice, previous_in_group
+from storelens.operators.ordered import hour_slice, previous_in_group, time_order
 from storelens.session import work_dir
 from storelens.sources.tables import StoreTables
 
@@ -174,21 +174,24 @@ def stored_page_views(t: StoreTables) -> DataFrame:
 
 
 def page_views(t: StoreTables) -> DataFrame:
-    """Each pageview once, with its ``page``."""
-    return stored_page_views(t).distinct()
+    """Each pageview once, with its ``page`` and ``hour``.
+
+    Views are dealt out by session and hour and put in order, latest first. Copies then
+    stand side by side, and whatever follows a session's views hour by hour needs no other shuffle.
+    """
+    views = stored_page_views(t).withColumn("hour", hour_slice("created_at"))
+    in_order = Window.partitionBy(SID, "hour").orderBy(*time_order("created_at", "website_pageview_id", latest_first=True), "page")
+    same = lambda column: F.lag(column).over(in_order).eqNullSafe(F.col(column))
+    views = views.withColumn("copy", same("created_at") & same("website_pageview_id") & same("page"))
+    return views.where(~F.col("copy")).drop("copy")
 
 
 def page_flow(t: StoreTables) -> DataFrame:
     """How often each page is followed by each other page of the session, or by none."""
-    views = page_views(t)
-    steps = previous_in_group(views, SID, "created_at", "website_pageview_id", "page", "before")
-    followed = steps.where(F.col("before").isNotNull()).select(F.col("before").alias("page"), F.col("page").alias("next_page"))
-    left = views.groupBy(SID).agg(F.max_by("page", F.struct("created_at", "website_pageview_id")).alias("page"))
-    counts = (
-        followed.unionByName(left.select("page"), allowMissingColumns=True)
-        .groupBy("page", "next_page")
-        .agg(F.count(F.lit(1)).alias("views"))
+    steps = previous_in_group(
+        page_views(t), SID, "created_at", "website_pageview_id", "page", "next_page", cut="hour", latest_first=True
     )
+    counts = steps.groupBy("page", "next_page").agg(F.count(F.lit(1)).alias("views"))
     of_page = F.sum("views").over(Window.partitionBy("page"))
     return counts.select("page", "next_page", "views", M.ratio(F.col("views") * 100, of_page, 2).alias("share_pct"))
 

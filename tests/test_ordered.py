@@ -60,6 +60,19 @@ def test_split_groups_with_clustered_times(spark):
     assert rows(split) == rows(plain_lag(df))
 
 
+def test_latest_first_gives_the_next_row(spark):
+    rng = random.Random(5)
+    start = datetime(2014, 1, 1)
+    # Made-up rows, some without a group or a time, cut into the days that they come with.
+    data = [(rng.choice([1, 1, 2, None]), i, rng.choice([None, *[start + timedelta(hours=rng.randrange(200))] * 9])) for i in range(500)]
+    df = spark.createDataFrame(data, "g bigint, id bigint, t timestamp_ntz").withColumn("day", F.to_date("t"))
+    found = previous_in_group(df, "g", "t", "id", "id", "next", cut="day", latest_first=True)
+    w = Window.partitionBy("g").orderBy(F.asc_nulls_first("t"), F.asc_nulls_first("id"))
+    expected = df.withColumn("next", F.lead("id").over(w))
+    assert found.columns == expected.columns
+    assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
+
+
 def test_visit_gaps_follow_the_plain_window(spark):
     tables = load_tables(spark, data_dir("sf0.01"))
     visits = tables.website_sessions.selectExpr("user_id AS g", "website_session_id AS id", "created_at AS t")

@@ -127,6 +127,26 @@ def test_page_flow(store, rows):
     assert found(visitors.page_flow(store), 2) == {k: (n, rounded(Fraction(100 * n, total[k[0]]), 2)) for k, n in steps.items()}
 
 
+def test_page_flow_shuffles_views_once(store):
+    flow = visitors.page_flow(store)
+    flow.collect()
+    plan = flow._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    # All views by session and hour, then one row for each session and hour by session.
+    dealt = [line.partition("hashpartitioning(")[2] for line in plan.splitlines() if "- Exchange hashpartitioning(website_session_id" in line]
+    assert len(dealt) == 2 and sum("hour" in line for line in dealt) == 1
+
+
+def test_page_views_drop_copies_only(spark):
+    # Made-up views: copies, a repeated id with another page, and views that lack a time or an id.
+    at = golden.ts("2014-05-01 10:59:59")
+    views = [(1, at, 1, "/home"), (1, at, 1, "/Home/"), (1, at, 1, "/cart"), (2, at, 1, "/home"), (1, at, 2, "/home"), (3, at, 3, None)]
+    views += [(None, None, None, "/home"), (None, None, 1, "/home"), (4, None, 1, "/home")]
+    pages = visitors.page_views(golden.build(spark, {"website_pageviews": views * 2}))
+    expected = {(i, time, session, url.lower().removesuffix("/")) for i, time, session, url in views if url}
+    found = [(r.website_pageview_id, r.created_at, r.website_session_id, r.page) for r in pages.collect()]
+    assert len(found) == len(expected) and set(found) == expected
+
+
 def test_order_likelihood_is_the_least_loss(store, rows):
     result = visitors.order_likelihood(store).collect()
     assert sum(r.sessions for r in result) == 300
