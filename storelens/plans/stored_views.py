create_catalog_views: count views together and join sessions once

Symptom: create_catalog_views read the stored sessions about twenty times, since each of the 33 views was counted in a query of its own.
Evidence: over 0.11 GB of tables it read 80.0 million rows and wrote 268 MB of shuffle data, most of it for the views channel_device_revenue, channel_mix, visit_gaps, bounce_rate and entry_pages.
Fix: eleven views are counted in one query, so Spark runs the steps they share once. channel_mix and channel_device_revenue join sessions to their orders' totals without summing up all sessions first, and visit_gaps reads the sessions once and joins nothing.
Effect: at 1 GB of input CPU 980 -> 752 s, shuffle 1.98 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 3.89 -> 3.45 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 3939 -> 2889 s, shuffle 16.21 -> 12.43 GB, spill 2.09 -> 1.05 GB, read 25.32 -> 22.25 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 1745 -> 1745 MB; with hot keys, at 1 GB of input CPU 933 -> 748 s, shuffle 1.95 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 3.83 -> 3.39 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -11,9 +11,12 @@ The views are not sorted; whoever reads one says in which order.
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Iterable
+from functools import partial, reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storelens.functions import measures as M
 from storelens.session import run_concurrently
@@ -22,6 +25,9 @@ from storelens.sources.tables import StoreTables
 #: The tables that the views read.
 STORED_TABLES = ("website_sessions", "website_pageviews", "store_orders", "order_items", "order_item_refunds", "products")
 
+#: Views whose rows are counted in one query. Neighbours share most; all at once would start too many stages for a small driver.
+COUNTED_TOGETHER = 11
+
 
 def _ratio(above: str, below: str, places: int) -> str:
     """A quotient rounded half away from zero; NULL where the divisor is 0 or NULL."""
@@ -37,18 +43,25 @@ def _money(value: str, digits: int = 22) -> str:
     return f"CAST({value} AS DECIMAL({digits}, 2))"
 
 
-def _visits(columns: str, join: str = "LEFT JOIN", where: str = "true") -> str:
-    """One row per session with ``columns``, the number of its stored copies and the sums of its orders."""
-    return f"""
-        (SELECT website_session_id, {columns}, count(website_session_id) AS copies
-         FROM website_sessions WHERE {where} GROUP BY ALL)
-        {join} (
+#: One row per session with the sums of its orders.
+_SESSION_ORDERS = """(
             SELECT website_session_id, sum(order_rows) AS order_rows, count(order_id) AS orders,
                 sum(revenue) AS revenue, sum(priced) AS priced
             FROM (SELECT website_session_id, order_id, count(order_id) AS order_rows, sum(price_usd) AS revenue, count(price_usd) AS priced
                   FROM store_orders WHERE website_session_id IS NOT NULL GROUP BY ALL)
             GROUP BY website_session_id
-        ) USING (website_session_id)"""
+        )"""
+
+#: Every stored row of a session that has orders, with their sums: for totals over joined rows, which need no row per session first.
+_ORDERING_VISITS = f"website_sessions JOIN {_SESSION_ORDERS} USING (website_session_id)"
+
+
+def _visits(columns: str, where: str = "true") -> str:
+    """One row per session with ``columns``, the number of its stored copies and the sums of its orders."""
+    return f"""
+        (SELECT website_session_id, {columns}, count(website_session_id) AS copies
+         FROM website_sessions WHERE {where} GROUP BY ALL)
+        LEFT JOIN {_SESSION_ORDERS} USING (website_session_id)"""
 
 
 def _sales(columns: str) -> str:
@@ -125,7 +138,7 @@ VIEWS = {
         FROM (SELECT product_id, sum(price_usd) AS revenue FROM order_items GROUP BY product_id) JOIN products USING (product_id)""",
     "channel_mix": f"""
         SELECT channel, total_orders, {_ratio('total_orders', 'sum(total_orders) OVER ()', 4)} AS channel_pct
-        FROM (SELECT channel, sum(copies * order_rows) AS total_orders FROM {_visits(_RESOLVED_CHANNEL, 'JOIN')} GROUP BY channel)""",
+        FROM (SELECT {_RESOLVED_CHANNEL}, sum(order_rows) AS total_orders FROM {_ORDERING_VISITS} GROUP BY ALL)""",
     "channel_efficiency": f"""
         SELECT channel, device_type, {_ratio('coalesce(sum(copies * order_rows), 0)', f'sum({_JOINED_ROWS})', 4)} AS cvr,
             {_ratio(_REVENUE, f'sum({_JOINED_ROWS})', 2)} AS rps
@@ -146,8 +159,8 @@ VIEWS = {
               FROM {_visits(_RAW_CHANNEL)} GROUP BY device_type, channel)""",
     "channel_device_revenue": f"""
         SELECT *, {_ratio('total_revenue', 'total_sessions', 6)} AS rpc
-        FROM (SELECT device_type, channel, count(website_session_id) AS total_sessions, {_money(_REVENUE)} AS total_revenue
-              FROM {_visits(_RAW_CHANNEL, 'JOIN')} GROUP BY device_type, channel)""",
+        FROM (SELECT {_RAW_CHANNEL}, count(DISTINCT website_session_id) AS total_sessions, {_money('sum(revenue)')} AS total_revenue
+              FROM {_ORDERING_VISITS} GROUP BY ALL)""",
     "new_vs_repeat": f"""
         SELECT CASE is_repeat_session WHEN 0 THEN 'New Customer' WHEN 1 THEN 'Repeat Customer' END AS customer_type, sessions, orders,
             total_revenue, {_ratio('orders', 'sessions', 3)} AS cvr, {_ratio('total_revenue', 'sessions', 2)} AS rps,
@@ -157,15 +170,18 @@ VIEWS = {
               FROM {_visits('is_repeat_session, user_id')} GROUP BY is_repeat_session)""",
     # Visits of one day are put in order by themselves; the first of a day follows the last of the visitor's previous day.
     "visit_gaps": """
-        SELECT visits.user_id, website_session_id, created_at AS session_date,
-            coalesce(substring(CAST(coalesce(earlier_that_day, day_before) AS STRING), 1, 19), 'No Previous') AS prev_session_date,
-            coalesce(CAST(datediff(visits.day, to_date(coalesce(earlier_that_day, day_before))) AS STRING), 'Not Exist') AS days_between_visits
-        FROM (SELECT user_id, website_session_id, created_at, to_date(created_at) AS day, lag(created_at) OVER (
-                  PARTITION BY user_id, to_date(created_at) ORDER BY created_at, website_session_id) AS earlier_that_day
-              FROM website_sessions) AS visits
-        JOIN (SELECT user_id, day, lag(last_time) OVER (PARTITION BY user_id ORDER BY day) AS day_before
-              FROM (SELECT user_id, to_date(created_at) AS day, max(created_at) AS last_time FROM website_sessions GROUP BY ALL)) AS days
-            ON visits.user_id <=> days.user_id AND visits.day <=> days.day""",
+        WITH visits AS (
+            SELECT *, lag(created_at) OVER so_far AS earlier_that_day, lag(false, 1, true) OVER so_far AS first_that_day,
+                max(created_at) OVER (PARTITION BY user_id, day) AS last_time
+            FROM (SELECT user_id, website_session_id, created_at, to_date(created_at) AS day FROM website_sessions)
+            WINDOW so_far AS (PARTITION BY user_id, day ORDER BY created_at, website_session_id))
+        SELECT user_id, website_session_id, created_at AS session_date,
+            coalesce(substring(CAST(previous AS STRING), 1, 19), 'No Previous') AS prev_session_date,
+            coalesce(CAST(datediff(to_date(created_at), to_date(previous)) AS STRING), 'Not Exist') AS days_between_visits
+        FROM (SELECT user_id, website_session_id, created_at, earlier_that_day AS previous FROM visits WHERE NOT first_that_day
+              UNION ALL
+              SELECT user_id, website_session_id, created_at, lag(last_time) OVER (PARTITION BY user_id ORDER BY day)
+              FROM visits WHERE first_that_day)""",
     "top_pages": "SELECT pageview_url, count(*) AS views FROM website_pageviews GROUP BY pageview_url",
     "entry_pages": f"SELECT website_session_id, first_time AS first_page_time, first_url AS entry_page FROM {_pages('JOIN')}",
     "bounce_rate": f"""
@@ -219,6 +235,12 @@ VIEWS = {
 }
 
 
+def view_rows(spark: SparkSession, database: str, names: Iterable[str]) -> DataFrame:
+    """The number of rows of each named view, in one query, so that Spark computes what several views share only once."""
+    count = lambda name: spark.table(f"{database}.{name}").agg(F.count("*").alias("rows")).select(F.lit(name).alias("view_name"), "rows")
+    return reduce(DataFrame.unionAll, map(count, names))
+
+
 def create_catalog_views(
     spark: SparkSession, tables: StoreTables, database: str, location: str | None = None, parallelism: int = 8
 ) -> DataFrame:
@@ -237,5 +259,5 @@ def create_catalog_views(
     for name, query in VIEWS.items():
         within.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
     reader = spark.newSession()
-    counts = run_concurrently([reader.table(f"{database}.{name}").count for name in VIEWS], parallelism)
-    return spark.createDataFrame(list(zip(VIEWS, counts, strict=True)), "view_name string, rows bigint")
+    counts = [row for names in batched(VIEWS, COUNTED_TOGETHER) for row in view_rows(reader, database, names).collect()]
+    return spark.createDataFrame(counts, "view_name string, rows bigint")
